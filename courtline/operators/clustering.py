@@ -9,6 +9,8 @@ are applied to the rows as JVM expressions.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,11 +22,16 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators.reshape import metrics_long
 
+# Functions here run inside Python workers; ship them by value so executors
+# need only pandas and NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEYS = ("season", "team")
 SEED = 42
 STARTS = 10

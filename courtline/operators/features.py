@@ -72,19 +72,33 @@ def team_season_features(
     missing = [c for _, c in TOTALS if c not in clean.columns]
     if missing:
         log.warning("measures absent from the clean table count as 0: %s", ", ".join(missing))
-    games = F.count("game_id") if games_unique else F.count_distinct("game_id")
-    aggs = [games.alias("Games")]
-    for total, col in TOTALS:
-        s = F.sum(col) if col in clean.columns else F.lit(0.0)
-        aggs.append(F.coalesce(s, F.lit(0.0)).cast("double").alias(total))
-    has_pm = "plus_minus" in clean.columns
-    if has_pm:
-        aggs.append(F.avg("plus_minus").alias("plus_minus_avg"))
     t = (
         clean.where(F.col("season").isNotNull() & F.col(team_col).isNotNull())
         .groupBy("season", F.col(team_col).alias("team"))
-        .agg(*aggs)
+        .agg(*season_total_aggs(clean.columns, games_unique))
     )
+    return features_from_totals(t, has_plus_minus="plus_minus" in clean.columns)
+
+
+def season_total_aggs(columns: list[str], games_unique: bool = False) -> list[Column]:
+    """Aggregates of one (season, team) group: Games, the fourteen totals and plus-minus sum and count.
+
+    Totals of additive parts, so partial results (per task, per stream
+    batch) combine by summing.
+    """
+    games = F.count("game_id") if games_unique else F.count_distinct("game_id")
+    aggs = [games.alias("Games")]
+    for total, col in TOTALS:
+        s = F.sum(col) if col in columns else F.lit(0.0)
+        aggs.append(F.coalesce(s, F.lit(0.0)).cast("double").alias(total))
+    if "plus_minus" in columns:
+        aggs.append(F.coalesce(F.sum("plus_minus"), F.lit(0.0)).cast("double").alias("PM_sum"))
+        aggs.append(F.count("plus_minus").alias("PM_n"))
+    return aggs
+
+
+def features_from_totals(t: DataFrame, has_plus_minus: bool = True) -> DataFrame:
+    """The twenty features (and ``plus_minus_avg``) from per-(season, team) totals."""
     c = F.col
     g = F.greatest(c("Games"), F.lit(1))
 
@@ -114,8 +128,8 @@ def team_season_features(
         "pace_proxy": per_game("FGA"),
     }
     cols = [c("season"), c("team"), c("Games")] + [v.alias(k) for k, v in feats.items()]
-    if has_pm:
-        cols.append(c("plus_minus_avg"))
+    if has_plus_minus:
+        cols.append(F.try_divide(c("PM_sum"), c("PM_n")).alias("plus_minus_avg"))
     return t.select(*cols)
 
 
