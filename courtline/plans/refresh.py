@@ -80,8 +80,10 @@ def refresh_clean(
 
     prev_staged = spark.read.parquet(f"{previous_dir}/staged")
     prev_clean = spark.read.parquet(f"{previous_dir}/clean")
-    dropped = prev_staged.join(stale.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
-    kept = prev_staged.join(stale.withColumnRenamed("path", "source_file"), "source_file", "left_anti")
+    cols = prev_staged.columns
+    stale_files = stale.withColumnRenamed("path", "source_file")
+    dropped = prev_staged.join(stale_files, "source_file", "left_semi").select(*cols)
+    kept = prev_staged.join(stale_files, "source_file", "left_anti").select(*cols)
     fresh = stage_team_rows(_rows_of(feed, reread, "sourceFile")).select(*prev_staged.columns)
 
     # Game ids whose keep-first may change; a null id is a group of its own.
