@@ -78,13 +78,14 @@ def refresh_clean(
     stale = status.select("path")
     reread = status.where(F.col("status").isin("new", "changed")).select("path")
 
-    prev_staged = spark.read.parquet(f"{previous_dir}/staged")
+    # Staged columns in the order the cleaning produces them, whatever order was stored.
+    cols = stage_team_rows(feed).columns
+    prev_staged = spark.read.parquet(f"{previous_dir}/staged").select(*cols)
     prev_clean = spark.read.parquet(f"{previous_dir}/clean")
-    cols = prev_staged.columns
     stale_files = stale.withColumnRenamed("path", "source_file")
     dropped = prev_staged.join(stale_files, "source_file", "left_semi").select(*cols)
     kept = prev_staged.join(stale_files, "source_file", "left_anti").select(*cols)
-    fresh = stage_team_rows(_rows_of(feed, reread, "sourceFile")).select(*prev_staged.columns)
+    fresh = stage_team_rows(_rows_of(feed, reread, "sourceFile")).select(*cols)
 
     # Game ids whose keep-first may change; a null id is a group of its own.
     touched = dropped.select("game_id").unionByName(fresh.select("game_id")).distinct()

@@ -23,24 +23,32 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
-def _norm(v, digits: int):
+def _key(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        r = round(v, digits)
+        r = round(v, 6)
         return 0.0 if r == 0 else r
     return v
 
 
-def normalized(rows, digits: int = 9) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
-def assert_same_rows(spark_df, sql: str, tables_dir: str, digits: int = 9) -> None:
+def sorted_rows(rows) -> list[tuple]:
+    return sorted((tuple(r) for r in rows), key=lambda r: repr(tuple(_key(v) for v in r)))
+
+
+def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
     cols, expected = duckdb_rows(sql, tables_dir)
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
-    g, e = normalized(got, digits), normalized(expected, digits)
-    diffs = [(a, b) for a, b in zip(g, e) if a != b]
+    g, e = sorted_rows(got), sorted_rows(expected)
+    diffs = [(a, b) for a, b in zip(g, e) if not all(_close(x, y) for x, y in zip(a, b))]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
