@@ -131,8 +131,22 @@ def finish_player_rows(kept: DataFrame, lookup: TeamLookup) -> DataFrame:
     return df.withColumn("player_id", player_id(name))
 
 
-def clean_player_rows(raw: DataFrame, lookup: TeamLookup) -> DataFrame:
-    """The clean player table as a plan: one row per surviving (person id, game id)."""
+# Raw player columns that season totals need (plus what exclusion and keep-first read).
+TOTALS_RAW_COLUMNS = (
+    "personId", "gameId", "gameDate", "teamName", "opponentTeamName", "min",
+    "pts", "reb", "ast", "fga", "fta", "loadedAt", "sourceFile", "sourceRow",
+)
+
+
+def clean_player_rows(
+    raw: DataFrame, lookup: TeamLookup, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The clean player table as a plan: one row per surviving (person id, game id).
+
+    ``columns`` restricts the raw columns carried through keep-first.
+    """
+    if columns is not None:
+        raw = raw.select(*[c for c in raw.columns if c in columns])
     kept = keep_first(stage_player_rows(raw), PLAYER_KEYS, CLEAN_ORDER)
     return finish_player_rows(kept, lookup)
 
@@ -156,9 +170,11 @@ def clean_team_table(
     )
 
 
-def clean_player_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_player_table(
+    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     t = FeedTables(spark, tables_dir)
-    return clean_player_rows(t.player_games, TeamLookup.from_table(t.team_lookup))
+    return clean_player_rows(t.player_games, TeamLookup.from_table(t.team_lookup), columns=columns)
 
 
 def _manifest(listing: DataFrame, feed: str) -> DataFrame:

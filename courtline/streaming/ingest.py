@@ -45,14 +45,21 @@ def keep_first_stream(stream: DataFrame, keys: Sequence[str], order_by: Sequence
     """Emit the first arrival of each key once; the flag per key lives in the state store."""
     order = list(order_by)
 
+    def earliest(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf if len(pdf) == 1 else pdf.sort_values(order, kind="stable").head(1)
+
     def first(key, pdfs, state):
         if state.exists:
             for _ in pdfs:
                 pass
             return
-        batch = pd.concat(list(pdfs), ignore_index=True)
+        best = None
+        for pdf in pdfs:
+            cand = earliest(pdf)
+            if best is None or tuple(cand[order].iloc[0]) < tuple(best[order].iloc[0]):
+                best = cand
         state.update((True,))
-        yield batch.sort_values(order, kind="stable").head(1)
+        yield best
 
     return stream.groupBy(*keys).applyInPandasWithState(
         first, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
