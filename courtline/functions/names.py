@@ -26,9 +26,14 @@ def snake_case(name: str) -> str:
     return s.lower()
 
 
-def clean_names(columns: list[str]) -> list[str]:
-    """Clean names for a list of headers; fails if two headers collide."""
-    names = [snake_case(c) for c in columns]
+def clean_names(columns: list[str], renames: dict[str, str] | None = None) -> list[str]:
+    """Clean names for a list of headers; fails if two headers collide.
+
+    ``renames`` maps raw headers to names chosen by the caller, for headers
+    whose snake case is not wanted (``FG%`` would give ``f_g_pct``).
+    """
+    renames = renames or {}
+    names = [renames.get(c, snake_case(c)) for c in columns]
     seen: dict[str, str] = {}
     for raw, clean in zip(columns, names):
         if clean in seen:
@@ -39,9 +44,9 @@ def clean_names(columns: list[str]) -> list[str]:
     return names
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
+def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename every column to its snake-case clean name (no data is touched)."""
-    return df.toDF(*clean_names(df.columns))
+    return df.toDF(*clean_names(df.columns, renames))
 
 
 def column_mapping(spark, tables: dict[str, DataFrame]) -> DataFrame:

@@ -43,6 +43,33 @@ def coerce_number(c: Column) -> Column:
     return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
 
 
+# Text columns that stay text when a raw frame is coerced to numbers.
+TEXT_COLUMNS = (
+    "player_name", "team", "team_name", "team_city", "opponent", "opponent_team_name",
+    "opponent_team_city", "game_label", "game_sublabel", "game_sub_label", "game_date",
+    "num_minutes", "min", "source_file",
+)
+
+
+def coerce_numeric(df, keep_text=TEXT_COLUMNS):
+    """Turn every text column into a double, except ``keep_text`` and ``*_id`` columns.
+
+    Values that are not plain numbers (see ``coerce_number``) become null.
+    Id columns keep their values as read, so long ids never pass through a
+    double.
+    """
+    from pyspark.sql import types as T
+
+    fixes = {
+        f.name: coerce_number(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+        and f.name not in keep_text
+        and not f.name.endswith("_id")
+    }
+    return df.withColumns(fixes)
+
+
 def season_label(ts: Column, start_month: int = SEASON_START_MONTH) -> Column:
     """``'S-E'`` where S is the year from ``start_month`` onwards, else the previous year."""
     start = F.when(F.month(ts) >= start_month, F.year(ts)).otherwise(F.year(ts) - 1)

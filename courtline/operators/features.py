@@ -59,6 +59,7 @@ def team_season_features(
     clean: DataFrame,
     team_col: str = "player_team_abbr",
     games_unique: bool = False,
+    measures: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per (season, team) with ``Games``, the twenty features and ``plus_minus_avg``.
 
@@ -66,8 +67,12 @@ def team_season_features(
     at most once per (season, team) - true after keep-first per game, or per
     game and team - pass ``games_unique=True``: a plain count then gives the
     same number without the extra shuffle that a distinct count plans.
-    Measures absent from the input count as 0, as the source job did.
+    Measures absent from the input count as 0, as the source job did;
+    ``measures`` maps a total (``PTS``, ``FGM``, ...) to the column holding
+    it when a source names it differently.
     """
+    if measures:
+        clean = clean.withColumns({dict(TOTALS)[k]: F.col(v) for k, v in measures.items()})
     check_required(clean, ("season", "game_id", team_col))
     missing = [c for _, c in TOTALS if c not in clean.columns]
     if missing:

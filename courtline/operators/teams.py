@@ -48,35 +48,57 @@ class TeamLookup:
 
     @classmethod
     def from_table(cls, lookup: DataFrame) -> "TeamLookup":
+        """Split the lookup into tiers; one entry per key, the lowest entry id winning.
+
+        A lookup within the broadcast bound is read once and its tiers become
+        small local relations; a larger one stays distributed and is joined
+        by shuffle.
+        """
+        rows = lookup.select("entryId", "tier", "lookupKey", "abbr", "priority").limit(
+            MAX_BROADCAST_LOOKUP_ROWS + 1).collect()
+        if len(rows) <= MAX_BROADCAST_LOOKUP_ROWS:
+            return cls._local(lookup.sparkSession, rows)
+        return cls._distributed(lookup)
+
+    @classmethod
+    def _local(cls, spark, rows) -> "TeamLookup":
+        tiers: dict[str, dict[str, tuple[int, str]]] = {"full": {}, "name": {}, "city": {}}
+        aliases = []
+        for r in rows:
+            if r["tier"] == "alias":
+                aliases.append((r["priority"], r["entryId"], r["lookupKey"], r["abbr"]))
+            elif r["tier"] in tiers and r["lookupKey"] is not None:
+                if r["tier"] == "city" and r["abbr"] is None:
+                    continue
+                seen = tiers[r["tier"]].get(r["lookupKey"])
+                if seen is None or r["entryId"] < seen[0]:
+                    tiers[r["tier"]][r["lookupKey"]] = (r["entryId"], r["abbr"])
+        schema = "lookupKey string, abbr string"
+
+        def frame(t: str) -> DataFrame:
+            return spark.createDataFrame([(k, v[1]) for k, v in sorted(tiers[t].items())], schema)
+
+        aliases.sort(key=lambda a: (a[0] is None, a[0], a[1]))
+        alias_table = spark.createDataFrame(
+            [(k, a, (p, e)) for p, e, k, a in aliases],
+            "key string, abbr string, rank struct<priority:int, entryId:bigint>")
+        small = len(aliases) <= MAX_ALIAS_EXPRESSION_ROWS
+        return cls(full=frame("full"), name=frame("name"), city=frame("city"),
+                   aliases=[(k, a) for _, _, k, a in aliases] if small else None,
+                   alias_table=alias_table, small=True)
+
+    @classmethod
+    def _distributed(cls, lookup: DataFrame) -> "TeamLookup":
         def tier(name: str, drop_null_abbr: bool = False) -> DataFrame:
             t = lookup.where(F.col("tier") == name)
             if drop_null_abbr:
                 t = t.where(F.col("abbr").isNotNull())
-            # One entry per key: the lowest entry id wins if a key repeats.
-            return t.groupBy("lookupKey").agg(
-                F.min_by("abbr", "entryId").alias("abbr")
-            )
+            return t.groupBy("lookupKey").agg(F.min_by("abbr", "entryId").alias("abbr"))
 
-        size = lookup.count()
         alias_table = lookup.where(F.col("tier") == "alias").select(
-            F.col("lookupKey").alias("key"),
-            "abbr",
-            F.struct("priority", "entryId").alias("rank"),
-        )
-        aliases = None
-        if alias_table.count() <= MAX_ALIAS_EXPRESSION_ROWS:
-            aliases = [
-                (r["key"], r["abbr"])
-                for r in alias_table.orderBy("rank").collect()
-            ]
-        return cls(
-            full=tier("full"),
-            name=tier("name"),
-            city=tier("city", drop_null_abbr=True),
-            aliases=aliases,
-            alias_table=alias_table,
-            small=size <= MAX_BROADCAST_LOOKUP_ROWS,
-        )
+            F.col("lookupKey").alias("key"), "abbr", F.struct("priority", "entryId").alias("rank"))
+        return cls(full=tier("full"), name=tier("name"), city=tier("city", drop_null_abbr=True),
+                   aliases=None, alias_table=alias_table, small=False)
 
     def _tier(self, t: DataFrame) -> DataFrame:
         return F.broadcast(t) if self.small else t

@@ -73,6 +73,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a folder of headered CSV feed files with the feed's declared schema.
+
+    Quotes are escaped by doubling; fields that do not parse as their type
+    become null rather than failing the job.
+    """
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"')
+            .option("nullValue", "\\N").option("mode", "PERMISSIVE").csv(path))
+
+
 class FeedTables:
     """The feed tables of one folder, read lazily with explicit schemas."""
 

@@ -28,15 +28,24 @@ def read_parquet(spark: SparkSession, path: str, like: DataFrame | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV folder; nulls become empty fields and quotes are doubled."""
+    """Headered CSV folder; nulls become empty fields, empty text ``""``, quotes are doubled.
+
+    Blanks around values are kept (Spark's writer trims them by default).
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
+# Unquoted empty fields read as null and quoted ones (``""``) as empty text only
+# when the null marker is not the empty string itself.
+CSV_NULL_MARKER = "\\N"
 
 
 def read_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a headered CSV folder with the column names and types of ``like``."""
     return (spark.read.schema(like.schema).option("header", True).option("escape", '"')
-            .option("nullValue", "").option("mode", "FAILFAST").csv(path))
+            .option("nullValue", CSV_NULL_MARKER).option("mode", "FAILFAST").csv(path))
 
 
 def ensure_database(spark: SparkSession, location: str, name: str = CATALOG_DATABASE) -> str:

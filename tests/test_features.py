@@ -71,3 +71,9 @@ def test_profile_and_outliers(spark):
     out = zscore_outliers(f).collect()
     assert len(out) == 1 and out[0]["metric"] == "TS_pct"
     assert out[0]["z_score"] == pytest.approx(2.846050, abs=1e-6)
+
+
+def test_measure_mapping(spark):
+    df = spark.createDataFrame([("s", 1, "T", 90.0)], "season string, game_id long, player_team_abbr string, points double")
+    row = team_season_features(df, measures={"PTS": "points"}).first()
+    assert row["PTS_per_game"] == 90.0

@@ -95,3 +95,35 @@ def test_resolution_tiers(spark):
     assert got[(None, None)] == ("UNKNOWN", "none")
     full = resolve_team(sides, "n", "c", lk, "code", tier_col="tier", use_full_name=True)
     assert full.where("n = 'Nets'").first()["code"] == "NJN"
+
+
+def test_explicit_renames_and_numeric_coercion(spark):
+    from courtline.functions.names import normalize_columns
+    from courtline.functions.parsing import coerce_numeric
+
+    df = spark.createDataFrame([("12", " 7.5 ", "x", "Comets", "0042")],
+                               "PTS string, `FG%` string, AST string, teamName string, personId string")
+    out = coerce_numeric(normalize_columns(df, renames={"FG%": "fg_pct", "PTS": "pts"}))
+    assert out.columns == ["pts", "fg_pct", "a_s_t", "team_name", "person_id"]
+    assert tuple(out.first()) == (12.0, 7.5, None, "Comets", "0042")
+
+
+def test_csv_feed_reader(spark, sf001, tmp_path):
+    from courtline.sources.feeds import read_feed_csv, read_table
+    from courtline.sources.sinks import write_csv
+
+    feed = read_table(spark, sf001, "team_games")
+    write_csv(feed, str(tmp_path / "csv"))
+    back = read_feed_csv(spark, str(tmp_path / "csv"), "team_games")
+    assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+
+
+def test_large_lookup_path_gives_same_codes(spark, odd, monkeypatch):
+    from courtline.operators import teams
+
+    t = spark.read.parquet(f"{odd}/team_games.parquet").select("teamName", "teamCity").distinct()
+    lookup = spark.read.parquet(f"{odd}/team_lookup.parquet")
+    small = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
+    monkeypatch.setattr(teams, "MAX_BROADCAST_LOOKUP_ROWS", 10)
+    large = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
