@@ -106,27 +106,29 @@ def stream_season_features(spark: SparkSession, landing_dir: str, lookup: TeamLo
                            out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep team-season features current as team rows arrive.
 
-    Each batch's newly kept games are summed per (season, team) and written
-    under the batch id; the features table is the sum of all batch totals,
-    so a season's row changes as its games arrive.
+    Keep-first state and the per-(season, team) totals both live in the
+    checkpointed state store; each batch emits the season rows its games
+    changed (update mode), and they are written under the batch id. The
+    features table is the latest version of each row.
     """
     clean = clean_team_stream(read_feed_stream(spark, landing_dir, TEAM_GAMES_SCHEMA, files_per_batch),
                               lookup)
-    cols = clean.columns
-    totals_dir = f"{out_dir}/batch_totals"
+    totals = (clean.where(F.col("season").isNotNull())
+              .groupBy("season", F.col("player_team_abbr").alias("team"))
+              .agg(*season_total_aggs(clean.columns, games_unique=True)))
+    updates_dir = f"{out_dir}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = (batch.where(F.col("season").isNotNull()).groupBy("season", F.col("player_team_abbr").alias("team"))
-                  .agg(*season_total_aggs(cols, games_unique=True)))
-        totals.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        features_from_totals(batch).write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
 
-    _run(clean.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
+    _run(totals.writeStream.outputMode("update").foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint_dir))
     return season_features_table(spark, out_dir)
 
 
 def season_features_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current features: the batch totals summed per (season, team)."""
-    t = spark.read.parquet(f"{out_dir}/batch_totals")
-    sums = [F.sum(c).alias(c) for c in t.columns if c not in ("season", "team", "batch_id")]
-    merged = t.groupBy("season", "team").agg(*sums)
-    return features_from_totals(merged.withColumn("Games", F.col("Games").cast("bigint")))
+    """Current features: the most recent version of each (season, team) row."""
+    u = spark.read.parquet(f"{out_dir}/updates")
+    cols = [c for c in u.columns if c != "batch_id"]
+    latest = u.groupBy("season", "team").agg(F.max_by(F.struct(*cols), "batch_id").alias("__r"))
+    return latest.select(*[F.col(f"__r.{c}").alias(c) for c in cols])

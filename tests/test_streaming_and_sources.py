@@ -137,3 +137,27 @@ def test_csv_round_trip(spark, sf001, tmp_path):
     for x, y in zip(a, b):
         assert x[:3] == y[:3]
         assert all(u == pytest.approx(v, rel=1e-12) if isinstance(u, float) else u == v for u, v in zip(x, y))
+
+
+def test_stream_features_restart_matches_batch(spark, sf001, tmp_path):
+    from courtline.operators.features import team_season_features
+    from courtline.streaming.ingest import stream_season_features
+
+    t = FeedTables(spark, sf001)
+    lookup = TeamLookup.from_table(t.team_lookup)
+    landing = str(tmp_path / "landing")
+    files = _land(spark, t.team_games, landing, 3)
+    os.replace(files[0][1], files[0][0])
+    out, ck = str(tmp_path / "features"), str(tmp_path / "ck")
+    partial = stream_season_features(spark, landing, lookup, out, ck).count()
+    for target, part in files[1:]:
+        os.replace(part, target)
+        time.sleep(0.05)
+    final = stream_season_features(spark, landing, lookup, out, ck)
+    batch = team_season_features(clean_team_rows(t.team_games, lookup), games_unique=True)
+    assert 0 < partial <= final.count()
+    a, b = _rows(final), _rows(batch)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3]
+        assert all(u == pytest.approx(v, rel=1e-12) if isinstance(u, float) else u == v for u, v in zip(x, y))
