@@ -39,6 +39,7 @@ JOBS = {
     "late_rows_report": reports.late_rows_report,
     "team_rest_days": reports.team_rest_days,
     "home_away_splits": reports.home_away_splits,
+    "player_team_stints": reports.player_team_stints,
     "refresh_if_stale": refresh.files_to_read,
     "resolve_team_codes": feeds.resolve_team_codes,
     "unknown_teams": feeds.unknown_teams,
