@@ -194,7 +194,7 @@ def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or new_run_dir(spark, "clean_team_games")
     t = FeedTables(spark, tables_dir)
     clean = clean_team_rows(t.team_games, TeamLookup.from_table(t.team_lookup))
-    write_parquet(clean, f"{out}/clean_team_games", partition_by=["season"])
+    write_parquet(clean, f"{out}/clean_team_games", partition_by=["season"], cluster_by=["game_id"])
     written = require_rows(read_parquet(spark, f"{out}/clean_team_games", like=clean), "team feed")
     write_csv(written, f"{out}/csv/clean_team_games")
     write_parquet(_manifest(t.source_files, "team-box"), f"{out}/manifest")
@@ -206,5 +206,6 @@ def clean_player_games_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or new_run_dir(spark, "clean_player_games")
     t = FeedTables(spark, tables_dir)
     clean = clean_player_rows(t.player_games, TeamLookup.from_table(t.team_lookup))
-    write_parquet(clean, f"{out}/clean_player_games", partition_by=["season"])
+    write_parquet(clean, f"{out}/clean_player_games", partition_by=["season"],
+                  cluster_by=["game_id", "person_id"])
     return require_rows(read_parquet(spark, f"{out}/clean_player_games", like=clean), "player feed")

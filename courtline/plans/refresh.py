@@ -45,7 +45,7 @@ def _rows_of(feed: DataFrame, paths: DataFrame, path_col: str) -> DataFrame:
 def write_build(spark: SparkSession, staged: DataFrame, clean: DataFrame, listing: DataFrame,
                 out: str) -> DataFrame:
     write_parquet(staged, f"{out}/staged")
-    write_parquet(clean, f"{out}/clean", partition_by=["season"])
+    write_parquet(clean, f"{out}/clean", partition_by=["season"], cluster_by=["game_id"])
     written = require_rows(read_parquet(spark, f"{out}/clean", like=clean), "team feed")
     write_parquet(manifest_of(listing), f"{out}/manifest")
     return written
@@ -58,7 +58,7 @@ def build_refreshable(spark: SparkSession, feed: DataFrame, lookup: TeamLookup,
     write_parquet(staged, f"{out}/staged")
     staged = spark.read.parquet(f"{out}/staged")
     clean = finish_team_rows(keep_first(staged, TEAM_KEYS, CLEAN_ORDER), lookup)
-    write_parquet(clean, f"{out}/clean", partition_by=["season"])
+    write_parquet(clean, f"{out}/clean", partition_by=["season"], cluster_by=["game_id"])
     written = require_rows(read_parquet(spark, f"{out}/clean", like=clean), "team feed")
     write_parquet(manifest_of(listing), f"{out}/manifest")
     return written
@@ -103,7 +103,7 @@ def refresh_clean(
     recomputed = finish_team_rows(keep_first(redo, TEAM_KEYS, CLEAN_ORDER), lookup)
     carried = prev_clean.join(touched, hit(prev_clean), "left_anti").select(*recomputed.columns)
     clean = carried.unionByName(recomputed)
-    write_parquet(clean, f"{out}/clean", partition_by=["season"])
+    write_parquet(clean, f"{out}/clean", partition_by=["season"], cluster_by=["game_id"])
     written = require_rows(read_parquet(spark, f"{out}/clean", like=recomputed), "team feed")
     write_parquet(manifest_of(listing), f"{out}/manifest")
     return written

@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 CATALOG_DATABASE = "courtline"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  cluster_by: Sequence[str] = ()) -> None:
+    """Write Parquet, optionally partitioned into folders.
+
+    With ``cluster_by``, rows are range-partitioned by the partition columns
+    and then ``cluster_by`` before writing: each task holds a contiguous
+    range, so it writes files for one or two folders instead of one small
+    file per folder, and files are sorted by ``cluster_by`` so Parquet
+    min/max statistics can skip row groups on lookups.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
+            *partition_by, *cluster_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

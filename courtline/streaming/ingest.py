@@ -1,15 +1,23 @@
 """Streaming ingest of the feeds with exactly-once keep-first.
 
-Feed rows arrive in delivery order, in batches of any size. Keep-first is a
-custom stateful operator (``applyInPandasWithState``) keyed by the dedup key:
-its state is one flag per key, kept in the checkpointed state store, so the
-first arrival of a key is emitted exactly once and later arrivals, copies
-and corrections are dropped however late they come. Within a batch the
-key's rows are ordered by delivery order first. Sinks are the file sink
-(exactly-once through its commit log) or ``foreachBatch`` writes keyed by
-batch id (a replayed batch overwrites its own output), so a job stopped at
-any point and restarted from its checkpoint neither loses nor repeats rows.
-No watermark is set: rows arriving months late still count.
+Feed rows arrive in delivery order, in batches of any size. Keep-first keeps
+state per key in the checkpointed state store, so the first arrival of a key
+is emitted once and later arrivals, copies and corrections are dropped
+however late they come. Two forms:
+
+* ``first_arrivals``: a streaming ``min_by`` aggregate in update mode, all in
+  the JVM. State per key is the earliest row and the first and last batch
+  times that saw the key; a key is new in a batch when both times are that
+  batch's. Fast; the state holds one row per key.
+* ``keep_first_stream``: a custom stateful operator (``applyInPandasWithState``)
+  whose state is one flag per key. Its output is append-only, so a streaming
+  aggregation can follow it in the same query (both states checkpointed); a
+  Python call per key makes it slower.
+
+Sinks are ``foreachBatch`` writes keyed by batch id (a replayed batch
+overwrites its own output), so a job stopped at any point and restarted from
+its checkpoint neither loses nor repeats rows. No watermark is set: rows
+arriving months late still count.
 """
 
 from __future__ import annotations
@@ -21,6 +29,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from courtline.functions.names import normalize_columns
@@ -28,6 +37,7 @@ from courtline.operators.features import features_from_totals, season_total_aggs
 from courtline.operators.teams import TeamLookup
 from courtline.plans.cleaning import CLEAN_ORDER, finish_team_rows, stage_team_rows
 from courtline.sources.feeds import PLAYER_GAMES_SCHEMA, TEAM_GAMES_SCHEMA
+from courtline.sources.sinks import write_parquet
 
 # Functions here run inside Python workers; ship them by value so executors
 # need only pandas and NumPy, not this package.
@@ -64,6 +74,33 @@ def keep_first_stream(stream: DataFrame, keys: Sequence[str], order_by: Sequence
         first, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Streaming keep-first as a JVM aggregate; run it in update output mode.
+
+    Emits, per key touched by a batch, ``__first`` (the earliest row by
+    ``order_by``) and the first and last batch times of the key. Pass each
+    batch to ``new_first_rows``.
+    """
+    keys = list(keys)
+    payload = [c for c in stream.columns if c not in keys]
+    return stream.withColumn("__at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min_by(F.struct(*payload), F.struct(*order_by)).alias("__first"),
+        F.min("__at").alias("__since"),
+        F.max("__at").alias("__last"),
+    )
+
+
+def new_first_rows(batch: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Rows of the keys first seen in this batch (update mode re-emits older keys too)."""
+    cols = [F.col(c) if c in keys else F.col(f"__first.{c}").alias(c) for c in columns]
+    return batch.where(F.col("__since") == F.col("__last")).select(*cols)
+
+
+def _write_batch(df: DataFrame, out_dir: str, batch_id: int, partition_by: Sequence[str] = (),
+                 cluster_by: Sequence[str] = ()) -> None:
+    write_parquet(df, f"{out_dir}/batch_id={batch_id}", partition_by, cluster_by)
+
+
 def clean_team_stream(stream: DataFrame, lookup: TeamLookup) -> DataFrame:
     """The team feed stream cleaned exactly as the batch job cleans it."""
     staged = stage_team_rows(stream)
@@ -81,13 +118,24 @@ def _run(writer, available_now: bool = True):
 
 def stream_clean_team_games(spark: SparkSession, landing_dir: str, lookup: TeamLookup,
                             out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Append clean team rows to ``out_dir`` until the landing folder is drained; returns the table."""
-    clean = clean_team_stream(read_feed_stream(spark, landing_dir, TEAM_GAMES_SCHEMA, files_per_batch),
-                              lookup)
-    _run(clean.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-         .outputMode("append").partitionBy("season").option("path", out_dir))
-    batch_cols = clean.columns
-    return spark.read.schema(clean.schema).parquet(out_dir).select(*batch_cols)
+    """Append clean team rows to ``out_dir`` until the landing folder is drained; returns the table.
+
+    Keep-first runs in the stream (state in the checkpoint); each batch's new
+    games are then excluded, labelled, resolved and derived exactly as the
+    batch job does, and written under the batch id, partitioned by season.
+    """
+    staged = stage_team_rows(read_feed_stream(spark, landing_dir, TEAM_GAMES_SCHEMA, files_per_batch))
+    columns = staged.columns
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = new_first_rows(batch, columns, ["game_id"])
+        _write_batch(finish_team_rows(kept, lookup), out_dir, batch_id, ["season"], ["game_id"])
+
+    _run(first_arrivals(staged, ["game_id"], CLEAN_ORDER).writeStream.outputMode("update")
+         .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
+    like = finish_team_rows(staged.sparkSession.createDataFrame([], staged.schema), lookup)
+    schema = T.StructType([*like.schema.fields, T.StructField("batch_id", T.IntegerType())])
+    return spark.read.schema(schema).parquet(out_dir).select(*like.columns)
 
 
 def stream_dedup_players(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -95,10 +143,16 @@ def stream_dedup_players(spark: SparkSession, landing_dir: str, out_dir: str, ch
     """First arrival per (person, game) of the player feed stream."""
     s = normalize_columns(read_feed_stream(spark, landing_dir, PLAYER_GAMES_SCHEMA, files_per_batch))
     s = s.select("person_id", "game_id", "source_file", "source_row", "pts", *CLEAN_ORDER[:1])
-    first = keep_first_stream(s, ["person_id", "game_id"], CLEAN_ORDER).drop("loaded_at")
-    _run(first.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-         .outputMode("append").option("path", out_dir))
-    return spark.read.schema(first.schema).parquet(out_dir)
+    keys = ["person_id", "game_id"]
+    columns = ["person_id", "game_id", "source_file", "source_row", "pts"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(new_first_rows(batch, columns, keys), out_dir, batch_id)
+
+    _run(first_arrivals(s, keys, CLEAN_ORDER).writeStream.outputMode("update")
+         .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
+    schema = "person_id bigint, game_id bigint, source_file string, source_row bigint, pts double, batch_id int"
+    return spark.read.schema(schema).parquet(out_dir).select(*columns)
 
 
 def stream_season_features(spark: SparkSession, landing_dir: str, lookup: TeamLookup,
