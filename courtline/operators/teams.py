@@ -119,14 +119,29 @@ def _alias_expr(aliases: list[tuple[str, str]], n: Column, c: Column) -> Column:
 
 
 def _join_aliases(df: DataFrame, n: str, c: str, lookup: TeamLookup, out: str) -> DataFrame:
-    """Alias tier by join, for alias lists too long for one expression."""
-    pairs = df.select(n, c).distinct()
+    """Alias tier by equi-join, for alias lists too long for one expression.
+
+    Each distinct (name, city) side is expanded into its substrings of the
+    lengths that aliases have, and those are joined to the alias keys, so
+    no pair of side and alias is ever compared outside a hash join.
+    """
     a = lookup.alias_table
-    hits = (
-        pairs.join(a, F.col(n).contains(a["key"]) | F.col(c).contains(a["key"]), "inner")
-        .groupBy(n, c)
-        .agg(F.min_by("abbr", "rank").alias(out))
-    )
+    lengths = sorted({r[0] for r in a.select(F.length("key")).distinct().collect() if r[0]})
+    pairs = df.select(n, c).distinct()
+
+    def of_length(s: Column, k: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(s) - k + 1)
+        return F.when(F.length(s) >= k, F.transform(starts, lambda p: s.substr(p, F.lit(k)))).otherwise(
+            F.array().cast("array<string>"))
+
+    def pieces(s: Column) -> Column:
+        per_len = [of_length(s, k) for k in lengths]
+        return F.flatten(F.array(*per_len)) if per_len else F.array().cast("array<string>")
+
+    subs = pairs.select(n, c, F.explode(F.array_distinct(F.concat(pieces(F.col(n)), pieces(F.col(c)))))
+                        .alias("__piece"))
+    hits = (subs.join(a, subs["__piece"] == a["key"])
+            .groupBy(n, c).agg(F.min_by("abbr", "rank").alias(out)))
     return df.join(hits, [n, c], "left")
 
 

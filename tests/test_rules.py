@@ -127,3 +127,15 @@ def test_large_lookup_path_gives_same_codes(spark, odd, monkeypatch):
     monkeypatch.setattr(teams, "MAX_BROADCAST_LOOKUP_ROWS", 10)
     large = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_long_alias_lists_match_the_expression_path(spark, odd, monkeypatch):
+    from courtline.operators import teams
+
+    t = spark.read.parquet(f"{odd}/team_games.parquet").select("teamName", "teamCity").distinct()
+    lookup = spark.read.parquet(f"{odd}/team_lookup.parquet")
+    short = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
+    monkeypatch.setattr(teams, "MAX_ALIAS_EXPRESSION_ROWS", 0)
+    joined = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
+    assert short.exceptAll(joined).count() == 0 and joined.exceptAll(short).count() == 0
+    assert "Nested" not in joined._jdf.queryExecution().executedPlan().toString()
