@@ -57,7 +57,7 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First delivered team row per game id; only one side of each game survives."""
     t = normalize_columns(FeedTables(spark, tables_dir).team_games).select(
         "game_id", "source_file", "source_row", "team_name", "opponent_team_name", "team_score",
-        *CLEAN_ORDER[:1])
+        "loaded_at")
     return keep_first(t, ["game_id"], CLEAN_ORDER, "rows_in_group").drop("loaded_at")
 
 

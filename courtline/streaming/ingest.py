@@ -142,7 +142,7 @@ def stream_dedup_players(spark: SparkSession, landing_dir: str, out_dir: str, ch
                          files_per_batch: int = 1) -> DataFrame:
     """First arrival per (person, game) of the player feed stream."""
     s = normalize_columns(read_feed_stream(spark, landing_dir, PLAYER_GAMES_SCHEMA, files_per_batch))
-    s = s.select("person_id", "game_id", "source_file", "source_row", "pts", *CLEAN_ORDER[:1])
+    s = s.select("person_id", "game_id", "source_file", "source_row", "pts", "loaded_at")
     keys = ["person_id", "game_id"]
     columns = ["person_id", "game_id", "source_file", "source_row", "pts"]
 
