@@ -3,7 +3,9 @@ assign clusters, project on principal components and name each style."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,26 +32,41 @@ class StyleModel:
     assignments: DataFrame  # season, team, z, cluster
     labels: DataFrame = field(default=None)
     profile: DataFrame = field(default=None)
+    loadings: np.ndarray | None = field(default=None)
 
     def attached(self) -> DataFrame:
         return attach_styles(self.features, self.assignments, self.labels)
 
 
+# Rows per partition of the standardised vectors: every k-means iteration is a
+# job over them, so a small table in many partitions only adds task overhead.
+ROWS_PER_VECTOR_PARTITION = 100_000
+
+
 def fit_styles(
     features: DataFrame,
     k_range: Sequence[int] = C.K_RANGE,
     seed: int = C.SEED,
     starts: int = C.STARTS,
+    with_pca: bool = False,
 ) -> StyleModel:
-    """Fit k-means for each k in the inclusive range; the best silhouette wins, smaller k on ties."""
+    """Fit k-means for each k in the inclusive range; the best silhouette wins, smaller k on ties.
+
+    With ``with_pca`` the two principal components are fitted at the same
+    time as the k-means starts.
+    """
     feats = materialize(features)
     cols = feature_columns(feats)
-    vectors = materialize(C.standardized_vectors(feats, cols))
-    n = vectors.count()
+    n = feats.count()
+    parts = max(1, math.ceil(n / ROWS_PER_VECTOR_PARTITION))
+    vectors = materialize(C.standardized_vectors(feats, cols).coalesce(parts))
     ks = [k for k in range(k_range[0], k_range[1] + 1) if 2 <= k <= n - 1]
     if not ks:
         raise ValueError(f"no k in {k_range} fits {n} team-seasons")
-    fits = C.fit_kmeans_grid(vectors, ks, seed=seed, starts=starts)
+    with ThreadPoolExecutor(max_workers=1) as side:
+        pca = side.submit(C.pca_loadings, vectors) if with_pca else None
+        fits = C.fit_kmeans_grid(vectors, ks, seed=seed, starts=starts)
+        loadings = pca.result() if pca else None
     assigned = {k: C.assign(vectors, fits[k]) for k in ks}
     points = materialize(C.labeled_points([assigned[k] for k in ks]))
     sil = {int(r["labeling"]): r["silhouette"] for r in C.silhouettes(points, len(ks)).collect()}
@@ -60,7 +77,7 @@ def fit_styles(
         "k int, silhouette double, inertia double, selected boolean",
     )
     assignments = materialize(assigned[best])
-    model = StyleModel(feats, vectors, fits, scores, best, assignments)
+    model = StyleModel(feats, vectors, fits, scores, best, assignments, loadings=loadings)
     with_cluster = feats.join(assignments.select("season", "team", "cluster"), ["season", "team"])
     model.profile = materialize(cluster_z_profile(with_cluster))
     model.labels = style_labels(model.profile)
@@ -79,7 +96,8 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Best of ten seeded k-means fits for one k, with distances to cluster means and inertia."""
     feats = materialize(season_features(spark, tables_dir))
-    vectors = materialize(C.standardized_vectors(feats, feature_columns(feats)))
+    vectors = materialize(C.standardized_vectors(feats, feature_columns(feats)).coalesce(
+        max(1, math.ceil(feats.count() / ROWS_PER_VECTOR_PARTITION))))
     fit = C.fit_kmeans_grid(vectors, [k])[k]
     d = materialize(C.cluster_distances(C.assign(vectors, fit)))
     inertia = d.agg(F.sum("distance_sq")).first()[0]
@@ -88,7 +106,8 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = materialize(season_features(spark, tables_dir))
-    vectors = materialize(C.standardized_vectors(feats, feature_columns(feats)))
+    vectors = materialize(C.standardized_vectors(feats, feature_columns(feats)).coalesce(
+        max(1, math.ceil(feats.count() / ROWS_PER_VECTOR_PARTITION))))
     return C.project(vectors, C.pca_loadings(vectors))
 
 
@@ -127,8 +146,8 @@ def cluster_team_styles(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ``season, team, cluster, pc1, pc2``.
     """
     out = out_dir or new_run_dir(spark, "cluster_team_styles")
-    m = team_styles(spark, tables_dir)
-    pcs = C.project(m.vectors, C.pca_loadings(m.vectors))
+    m = team_styles(spark, tables_dir, with_pca=True)
+    pcs = C.project(m.vectors, m.loadings)
     result = m.assignments.select("season", "team", "cluster").join(pcs, ["season", "team"])
     clusters = m.features.join(result, ["season", "team"])
     ensure_database(spark, f"{out}/catalog")
