@@ -38,6 +38,7 @@ JOBS = {
     "player_season_leaders": reports.player_season_leaders,
     "late_rows_report": reports.late_rows_report,
     "team_rest_days": reports.team_rest_days,
+    "team_back_to_backs": reports.team_back_to_backs,
     "home_away_splits": reports.home_away_splits,
     "player_team_stints": reports.player_team_stints,
     "refresh_if_stale": refresh.files_to_read,

@@ -9,6 +9,7 @@ are applied to the rows as JVM expressions.
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
 from collections.abc import Sequence
@@ -31,6 +32,8 @@ from courtline.operators.reshape import metrics_long
 # need only pandas and NumPy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 KEYS = ("season", "team")
 SEED = 42
 STARTS = 10
@@ -111,6 +114,8 @@ def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> KMeansFit:
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                 predictionCol="cluster")
     model = km.fit(vectors)
+    if model.summary.numIter >= max_iter:
+        log.warning("k-means (k=%d, seed=%d) stopped at %d iterations before converging", k, seed, max_iter)
     return KMeansFit(k, model, float(model.summary.trainingCost))
 
 
