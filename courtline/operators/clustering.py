@@ -233,13 +233,13 @@ def _silhouette_scores(points: DataFrame, anchors: DataFrame, n_labelings: int,
         F.max(F.when(F.col("cluster") == F.col("own"), F.col("dist_sum"))).alias("sum_own"),
         F.min(F.when(F.col("cluster") != F.col("own"), F.col("dist_sum") / F.col("n"))).alias("b"),
     )
-    a = F.col("sum_own") / (F.col("n_own") - 1)
+    a = F.try_divide(F.col("sum_own"), F.col("n_own") - 1)
     denom = F.greatest(a, F.col("b"))
     score = (
         F.when(F.col("n_own") <= 1, F.lit(0.0))
         .when(F.col("b").isNull(), F.lit(None).cast("double"))
         .when(denom == 0, F.lit(0.0))
-        .otherwise((F.col("b") - a) / denom)
+        .otherwise(F.try_divide(F.col("b") - a, denom))
     )
     return per.select("anchor", "labeling", score.alias("score"))
 

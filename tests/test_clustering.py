@@ -114,3 +114,12 @@ def test_six_random_team_seasons(spark):
     pcs = C.project(model.vectors, C.pca_loadings(model.vectors)).toPandas()
     assert pcs[["pc1", "pc2"]].shape == (6, 2)
     assert model.scores.where("selected").count() == 1
+
+
+def test_silhouette_with_a_singleton_cluster(spark):
+    # Cluster 1 holds one point: its score is 0; the others are scored as usual.
+    pts = spark.createDataFrame([("a", [0.0], [0]), ("b", [1.0], [0]), ("c", [10.0], [1])],
+                                "id string, z array<double>, labels array<int>")
+    s = C.silhouettes(pts, 1).first()["silhouette"]
+    # a: own 1, other 10; b: own 1, other 9; c: alone.
+    assert s == pytest.approx(((10 - 1) / 10 + (9 - 1) / 9 + 0.0) / 3, abs=1e-12)
