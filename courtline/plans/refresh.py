@@ -109,6 +109,27 @@ def refresh_clean(
     return written
 
 
+def ensure_current(
+    spark: SparkSession,
+    previous_dir: str,
+    feed: DataFrame,
+    lookup: TeamLookup,
+    listing: DataFrame,
+    manifest: DataFrame,
+    out: str,
+    force: bool = False,
+) -> DataFrame:
+    """The clean table, refreshed only when some feed file is stale (or when forced).
+
+    When every listed file matches the manifest the stored table is returned
+    as it is; otherwise the refresh runs into ``out``.
+    """
+    stale = classify_files(listing, manifest).where("stale")
+    if not force and stale.isEmpty():
+        return spark.read.parquet(f"{previous_dir}/clean")
+    return refresh_clean(spark, previous_dir, feed, lookup, listing, manifest, out)
+
+
 def incremental_clean_refresh(spark: SparkSession, tables_dir: str, previous_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Refresh a previous refreshable build against the feed folder's listing and manifest."""

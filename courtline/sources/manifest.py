@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``path, sizeBytes, modifiedAt`` of the files under ``folder`` (recursively).
+
+    Uses the ``binaryFile`` source with only its metadata columns selected,
+    so file contents are never read; the listing itself is distributed for
+    large folders.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select(
+        "path",
+        F.col("length").alias("sizeBytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modifiedAt"),
+    )
+
+
 def latest_manifest(manifest: DataFrame) -> DataFrame:
     """The entry with the latest ``builtAt`` per path (retried builds repeat paths)."""
     return manifest.groupBy("path").agg(

@@ -161,3 +161,33 @@ def test_stream_features_restart_matches_batch(spark, sf001, tmp_path):
     for x, y in zip(a, b):
         assert x[:3] == y[:3]
         assert all(u == pytest.approx(v, rel=1e-12) if isinstance(u, float) else u == v for u, v in zip(x, y))
+
+
+def test_list_files_reads_metadata_only(spark, tmp_path):
+    from courtline.sources.manifest import list_files
+
+    (tmp_path / "feeds" / "a").mkdir(parents=True)
+    (tmp_path / "feeds" / "a" / "x.csv").write_text("h\n1\n")
+    (tmp_path / "feeds" / "y.csv").write_text("h\n1\n2\n")
+    got = {r["path"].rsplit("/", 1)[-1]: r["sizeBytes"] for r in list_files(spark, str(tmp_path / "feeds"), "*.csv").collect()}
+    assert got == {"x.csv": 4, "y.csv": 6}
+    plan = list_files(spark, str(tmp_path / "feeds"))._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_ensure_current_reuses_an_up_to_date_build(spark, sf001, tmp_path):
+    from courtline.plans.refresh import build_refreshable, ensure_current
+    from courtline.sources.manifest import manifest_of
+
+    t = FeedTables(spark, sf001)
+    lookup = TeamLookup.from_table(t.team_lookup)
+    listing = t.source_files.where(F.col("feed") == "team-box")
+    prev = str(tmp_path / "prev")
+    built = build_refreshable(spark, t.team_games, lookup, listing, prev)
+    manifest = spark.read.parquet(f"{prev}/manifest")
+    same = ensure_current(spark, prev, t.team_games, lookup, listing, manifest, str(tmp_path / "new"))
+    assert not (tmp_path / "new").exists()
+    assert same.count() == built.count()
+    forced = ensure_current(spark, prev, t.team_games, lookup, listing, manifest_of(listing),
+                            str(tmp_path / "forced"), force=True)
+    assert _rows(forced.select(*built.columns)) == _rows(built)
