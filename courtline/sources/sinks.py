@@ -17,15 +17,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   cluster_by: Sequence[str] = ()) -> None:
     """Write Parquet, optionally partitioned into folders.
 
-    With ``cluster_by``, rows are range-partitioned by the partition columns
-    and then ``cluster_by`` before writing: each task holds a contiguous
-    range, so it writes files for one or two folders instead of one small
-    file per folder, and files are sorted by ``cluster_by`` so Parquet
-    min/max statistics can skip row groups on lookups.
+    With ``cluster_by`` (and partition columns), rows are first rebalanced
+    by the partition columns - a hash shuffle in which adaptive execution
+    splits large folders and merges small ones, with no sampling pass - and
+    sorted by ``cluster_by`` inside each task. Each task then writes files
+    for one folder instead of one small file per folder, and sorted files
+    let Parquet min/max statistics skip row groups on lookups.
     """
     if cluster_by:
-        df = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
-            *partition_by, *cluster_by)
+        df = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+        df = df.sortWithinPartitions(*partition_by, *cluster_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
