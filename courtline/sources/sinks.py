@@ -78,9 +78,13 @@ def publish_table(
     """Replace catalog table ``database.name`` with ``df``, stored at ``path``.
 
     With ``bucket_by`` rows are hashed into ``buckets`` files sorted by that
-    column, so later joins and lookups on it skip the shuffle and sort.
+    column, so later joins and lookups on it skip the shuffle and sort. The
+    rows are first repartitioned by the same hash into ``buckets`` tasks, so
+    each task writes one bucket file rather than one file per bucket.
     """
     full = f"{database}.{name}"
+    if bucket_by and not partition_by:
+        df = df.repartition(buckets, bucket_by)
     w = df.write.mode("overwrite").option("path", path).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
