@@ -77,3 +77,23 @@ def test_measure_mapping(spark):
     df = spark.createDataFrame([("s", 1, "T", 90.0)], "season string, game_id long, player_team_abbr string, points double")
     row = team_season_features(df, measures={"PTS": "points"}).first()
     assert row["PTS_per_game"] == 90.0
+
+
+def test_rest_days_edge_cases(spark):
+    from datetime import datetime
+
+    from courtline.plans.reports import rest_days
+
+    # Made-up schedule: an opener, a game two days later, two games at one tip-off,
+    # a later game the same day, and a game without an id.
+    rows = [
+        ("s", "T", 1, datetime(2020, 1, 1, 19)),
+        ("s", "T", 5, datetime(2020, 1, 3, 19)),
+        ("s", "T", 4, datetime(2020, 1, 3, 19)),
+        ("s", "T", 6, datetime(2020, 1, 3, 21)),
+        ("s", "T", None, datetime(2020, 1, 4, 12)),
+        ("s", "U", 9, datetime(2020, 1, 4, 12)),
+    ]
+    df = spark.createDataFrame(rows, "season string, player_team_abbr string, game_id long, game_date timestamp_ntz")
+    got = {(r["team"], r["game_id"]): r["rest_days"] for r in rest_days(df).collect()}
+    assert got == {("T", 1): None, ("T", 4): 2, ("T", 5): 0, ("T", 6): 0, ("T", None): 1, ("U", 9): None}
