@@ -73,3 +73,17 @@ def test_resolution_keeps_row_count(spark, odd):
     out = resolve_both_sides(t, TeamLookup.from_table(doubled))
     assert out.count() == t.count()
     assert out.where(F.col("player_team_abbr").isNull()).count() == 0
+
+
+def test_keep_first_combines_before_the_shuffle(spark):
+    # A hot group: most rows share the null key; the rest are unique keys.
+    hot = [(None, i, i * 10) for i in range(3000)]
+    rest = [(i, 5000 + i, i) for i in range(500)]
+    df = spark.createDataFrame(hot + rest, "k long, ord long, v long").repartition(8)
+    out = keep_first(df, ["k"], ["ord"], "n")
+    plan = _plan(out)
+    before_exchange = plan[plan.index("Exchange"):]
+    assert "partial_min_by" in before_exchange, plan
+    got = {r["k"]: (r["ord"], r["n"]) for r in out.collect()}
+    assert got[None] == (0, 3000)
+    assert len(got) == 501 and all(got[i] == (5000 + i, 1) for i in range(500))
