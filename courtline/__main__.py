@@ -41,6 +41,7 @@ JOBS = {
     "team_back_to_backs": reports.team_back_to_backs,
     "home_away_splits": reports.home_away_splits,
     "player_team_stints": reports.player_team_stints,
+    "season_win_streaks": reports.season_win_streaks,
     "refresh_if_stale": refresh.files_to_read,
     "resolve_team_codes": feeds.resolve_team_codes,
     "unknown_teams": feeds.unknown_teams,

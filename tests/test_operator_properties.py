@@ -86,3 +86,49 @@ def test_resolution_matches_python(spark, data):
     df = spark.createDataFrame(sides, "n string, c string")
     got = [(r["n"], r["c"], r["code"]) for r in resolve_team(df, "n", "c", TeamLookup.from_table(lookup), "code").collect()]
     assert sorted(got, key=repr) == sorted(((n, c, python_code(entries, n, c)) for n, c in sides), key=repr)
+
+
+@st.composite
+def schedules(draw):
+    """Made-up games of one or two teams: several per day, some at the same tip-off, some without an id."""
+    from datetime import datetime, timedelta
+
+    rows = []
+    gid = 0
+    for team in draw(st.sampled_from([["T"], ["T", "U"]])):
+        for _ in range(draw(st.integers(1, 40))):
+            gid += 1
+            day = draw(st.integers(0, 6))
+            hour = draw(st.sampled_from([12, 12, 18, 20]))
+            game_id = None if draw(st.integers(0, 15)) == 0 else gid
+            rows.append(("s", team, game_id, datetime(2020, 1, 1) + timedelta(days=day, hours=hour),
+                         draw(st.sampled_from([0, 1, 1, None]))))
+    return rows
+
+
+def python_streaks(rows):
+    out = {}
+    for team in {r[1] for r in rows}:
+        games = sorted((r for r in rows if r[1] == team and r[4] is not None),
+                       key=lambda r: (r[3], r[2] is None, r[2] or 0))
+        best = {0: 0, 1: 0}
+        run, prev = 0, None
+        for r in games:
+            run = run + 1 if r[4] == prev else 1
+            prev = r[4]
+            best[r[4]] = max(best[r[4]], run)
+        if games:
+            out[team] = (len(games), best[1], best[0])
+    return out
+
+
+@FAST
+@given(schedules())
+def test_win_streaks_match_python(spark, rows):
+    from courtline.plans.reports import win_streaks
+
+    df = spark.createDataFrame(rows, "season string, player_team_abbr string, game_id long, "
+                                     "game_date timestamp_ntz, win long")
+    got = {r["team"]: (r["games"], r["longest_win_streak"], r["longest_losing_streak"])
+           for r in win_streaks(df).collect()}
+    assert got == python_streaks(rows)
