@@ -76,7 +76,9 @@ class TeamLookup:
         schema = "lookupKey string, abbr string"
 
         def frame(t: str) -> DataFrame:
-            return spark.createDataFrame([(k, v[1]) for k, v in sorted(tiers[t].items())], schema)
+            rows = [(k, v[1]) for k, v in sorted(tiers[t].items())]
+            # Keys are already unique; saying so lets the optimizer drop joins whose codes go unused.
+            return spark.createDataFrame(rows, schema).dropDuplicates(["lookupKey"])
 
         aliases.sort(key=lambda a: (a[0] is None, a[0], a[1]))
         alias_table = spark.createDataFrame(

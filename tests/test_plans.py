@@ -87,3 +87,11 @@ def test_keep_first_combines_before_the_shuffle(spark):
     got = {r["k"]: (r["ord"], r["n"]) for r in out.collect()}
     assert got[None] == (0, 3000)
     assert len(got) == 501 and all(got[i] == (5000 + i, 1) for i in range(500))
+
+
+def test_unused_team_codes_cost_no_joins(spark, sf001):
+    from courtline.plans.reports import player_season_leaders
+
+    assert "HashJoin" not in _plan(player_season_leaders(spark, sf001))
+    # The roll-up needs only the own side's code: name and city lookups, no opponent ones.
+    assert _plan(season_features(spark, sf001)).count("BroadcastHashJoin") == 2
