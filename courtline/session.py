@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage; it is never
-    replaced by a machine-local folder there. Only a local-mode session
-    without the setting gets a fresh temporary folder of its own.
+    Without that setting the warehouse folder is used, which a cluster shares
+    as well; a machine-local temporary folder never is.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by the cluster"
-        )
-    root = tempfile.mkdtemp(prefix="courtline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -45,3 +35,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh run folder and read it back.
+
+    Later uses read only the columns they need, see the table's real size,
+    and never recompute the plan behind it, even after an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
