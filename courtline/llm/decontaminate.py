@@ -17,7 +17,7 @@ from functools import reduce
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm.rows import map_rows, read, type_of
+from courtline.llm.rows import keep_rows, map_rows, read, type_of
 
 EDIT_SHARE = 0.05
 MIN_ITEM_CHARS = 30
@@ -122,6 +122,19 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
+def clean_documents(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id") -> DataFrame:
+    """The rows whose text contains none of the items, with all their columns."""
+    for block in item_blocks(items, item_key, "text"):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def make(shared=shared):
+            finder = ItemFinder(shared.value)
+            return lambda texts: [next(finder.find(normalised(t)), None) is None for t in texts]
+
+        docs = keep_rows(docs, text, make)
+    return docs
+
+
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents contain which benchmark items: training on them would spoil the benchmark."""
     return leaked_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.rows import map_rows, read, type_of
+from courtline.llm.rows import keep_rows, map_rows, read, type_of
 
 TERM_BITS = 11
 TERMS = 1 << TERM_BITS
@@ -127,6 +127,12 @@ def score(docs: DataFrame, voters: Voters, text: str = "text", key: str = "doc_i
     return docs.select(key, text).mapInArrow(run, f"`{key}` {type_of(docs, key)}, score double")
 
 
+def good_documents(docs: DataFrame, voters: Voters, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows whose text scores at least ``least``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
+    return keep_rows(docs, text, lambda: lambda texts: shared.value.scores(np.stack([terms(t or "") for t in texts])) >= least)
+
+
 def held_out(key: str = "doc_id"):
     """Whether a document's label is kept for evaluation: a third of them, by a checksum of the key."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % HOLD_OUT_FOLDS == HELD_OUT_FOLD

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from courtline.sources.feeds import table_path
 
+ROWS_PER_CALL = 256
 RowFunction = Callable[..., Iterable[tuple]]
 
 
@@ -48,3 +49,16 @@ def map_rows(df: DataFrame, make: Callable[[], RowFunction], schema: str) -> Dat
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
     return df.mapInArrow(run, out_type)
+
+
+def keep_rows(df: DataFrame, column: str, make: Callable[[], Callable[[list], Iterable[bool]]]) -> DataFrame:
+    """The rows for whose ``column`` values, passed as a list, the made function gives true; all columns stay."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_CALL):
+                block = batch.slice(start, ROWS_PER_CALL)
+                values = block.column(block.schema.get_field_index(column)).to_pylist()
+                yield block.filter(pa.array([bool(k) for k in keep(values)], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
