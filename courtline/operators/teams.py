@@ -7,11 +7,10 @@ applies wins: full name (only when asked for), nickname (even when it maps
 to UNKNOWN), an unambiguous city, the first alias contained in either, and
 otherwise UNKNOWN.
 
-The lookup is a small reference table that does not grow with the feeds.
-Its exact-match tiers are broadcast-joined to the rows, so the feed itself
-is never shuffled; aliases become one CASE expression evaluated per row.
-Both uses check the lookup's size first and fall back to plain joins beyond
-it.
+The exact-match tiers are joined by key, for which Spark chooses the join by
+the lookup's size; a small lookup is broadcast and the feed not shuffled. The
+aliases are one array in priority order, searched only for rows that no other
+tier resolves.
 """
 
 from __future__ import annotations
@@ -25,10 +24,6 @@ from pyspark.sql import functions as F
 from courtline.functions.parsing import strip_space
 
 UNKNOWN = "UNKNOWN"
-# Largest lookup tier broadcast to every task; larger tiers are joined by shuffle.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-# Largest alias tier written as one CASE expression; larger ones are matched by a join.
-MAX_ALIAS_EXPRESSION_ROWS = 512
 
 
 def _key(c: Column) -> Column:
@@ -37,73 +32,26 @@ def _key(c: Column) -> Column:
 
 @dataclass
 class TeamLookup:
-    """The lookup split into tiers, with a checked size."""
+    """The lookup split into tiers, with unique keys."""
 
     full: DataFrame
     name: DataFrame
     city: DataFrame
-    aliases: list[tuple[str, str]] | None  # (key, abbr) in priority order, when small
-    alias_table: DataFrame  # (key, abbr, rank = (priority, entryId))
-    small: bool
+    aliases: Column  # array of (key, abbr) in priority order
 
     @classmethod
     def from_table(cls, lookup: DataFrame) -> "TeamLookup":
-        """Split the lookup into tiers; one entry per key, the lowest entry id winning.
+        """One entry per key, the lowest entry id winning; ambiguous cities have no code and are left out.
 
-        A lookup within the broadcast bound is read once and its tiers become
-        small local relations; a larger one stays distributed and is joined
-        by shuffle.
+        Aliases are ordered by priority, those without one last, then by entry id.
         """
-        rows = lookup.select("entryId", "tier", "lookupKey", "abbr", "priority").limit(
-            MAX_BROADCAST_LOOKUP_ROWS + 1).collect()
-        if len(rows) <= MAX_BROADCAST_LOOKUP_ROWS:
-            return cls._local(lookup.sparkSession, rows)
-        return cls._distributed(lookup)
+        def tier(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("lookupKey").agg(F.min_by("abbr", "entryId").alias("abbr"))
 
-    @classmethod
-    def _local(cls, spark, rows) -> "TeamLookup":
-        tiers: dict[str, dict[str, tuple[int, str]]] = {"full": {}, "name": {}, "city": {}}
-        aliases = []
-        for r in rows:
-            if r["tier"] == "alias":
-                aliases.append((r["priority"], r["entryId"], r["lookupKey"], r["abbr"]))
-            elif r["tier"] in tiers and r["lookupKey"] is not None:
-                if r["tier"] == "city" and r["abbr"] is None:
-                    continue
-                seen = tiers[r["tier"]].get(r["lookupKey"])
-                if seen is None or r["entryId"] < seen[0]:
-                    tiers[r["tier"]][r["lookupKey"]] = (r["entryId"], r["abbr"])
-        schema = "lookupKey string, abbr string"
-
-        def frame(t: str) -> DataFrame:
-            rows = [(k, v[1]) for k, v in sorted(tiers[t].items())]
-            # Keys are already unique; saying so lets the optimizer drop joins whose codes go unused.
-            return spark.createDataFrame(rows, schema).dropDuplicates(["lookupKey"])
-
-        aliases.sort(key=lambda a: (a[0] is None, a[0], a[1]))
-        alias_table = spark.createDataFrame(
-            [(k, a, (p, e)) for p, e, k, a in aliases],
-            "key string, abbr string, rank struct<priority:int, entryId:bigint>")
-        small = len(aliases) <= MAX_ALIAS_EXPRESSION_ROWS
-        return cls(full=frame("full"), name=frame("name"), city=frame("city"),
-                   aliases=[(k, a) for _, _, k, a in aliases] if small else None,
-                   alias_table=alias_table, small=True)
-
-    @classmethod
-    def _distributed(cls, lookup: DataFrame) -> "TeamLookup":
-        def tier(name: str, drop_null_abbr: bool = False) -> DataFrame:
-            t = lookup.where(F.col("tier") == name)
-            if drop_null_abbr:
-                t = t.where(F.col("abbr").isNotNull())
-            return t.groupBy("lookupKey").agg(F.min_by("abbr", "entryId").alias("abbr"))
-
-        alias_table = lookup.where(F.col("tier") == "alias").select(
-            F.col("lookupKey").alias("key"), "abbr", F.struct("priority", "entryId").alias("rank"))
-        return cls(full=tier("full"), name=tier("name"), city=tier("city", drop_null_abbr=True),
-                   aliases=None, alias_table=alias_table, small=False)
-
-    def _tier(self, t: DataFrame) -> DataFrame:
-        return F.broadcast(t) if self.small else t
+        entry = F.struct(F.col("priority").isNull(), "priority", "entryId", F.col("lookupKey").alias("key"), "abbr")
+        aliases = lookup.where("tier = 'alias'").agg(F.array_sort(F.collect_list(entry)).alias("aliases"))
+        return cls(full=tier(lookup.where("tier = 'full'")), name=tier(lookup.where("tier = 'name'")),
+                   city=tier(lookup.where("tier = 'city' AND abbr IS NOT NULL")), aliases=aliases.scalar())
 
 
 def _join_tier(df: DataFrame, key_col: str, tier: DataFrame, out: str) -> DataFrame:
@@ -112,39 +60,10 @@ def _join_tier(df: DataFrame, key_col: str, tier: DataFrame, out: str) -> DataFr
     return df.join(t, df[key_col] == t[k], "left").drop(k)
 
 
-def _alias_expr(aliases: list[tuple[str, str]], n: Column, c: Column) -> Column:
-    expr = None
-    for key, abbr in aliases:
-        hit = n.contains(key) | c.contains(key)
-        expr = F.when(hit, F.lit(abbr)) if expr is None else expr.when(hit, F.lit(abbr))
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
-def _join_aliases(df: DataFrame, n: str, c: str, lookup: TeamLookup, out: str) -> DataFrame:
-    """Alias tier by equi-join, for alias lists too long for one expression.
-
-    Each distinct (name, city) side is expanded into its substrings of the
-    lengths that aliases have, and those are joined to the alias keys, so
-    no pair of side and alias is ever compared outside a hash join.
-    """
-    a = lookup.alias_table
-    lengths = sorted({r[0] for r in a.select(F.length("key")).distinct().collect() if r[0]})
-    pairs = df.select(n, c).distinct()
-
-    def of_length(s: Column, k: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(s) - k + 1)
-        return F.when(F.length(s) >= k, F.transform(starts, lambda p: s.substr(p, F.lit(k)))).otherwise(
-            F.array().cast("array<string>"))
-
-    def pieces(s: Column) -> Column:
-        per_len = [of_length(s, k) for k in lengths]
-        return F.flatten(F.array(*per_len)) if per_len else F.array().cast("array<string>")
-
-    subs = pairs.select(n, c, F.explode(F.array_distinct(F.concat(pieces(F.col(n)), pieces(F.col(c)))))
-                        .alias("__piece"))
-    hits = (subs.join(a, subs["__piece"] == a["key"])
-            .groupBy(n, c).agg(F.min_by("abbr", "rank").alias(out)))
-    return df.join(hits, [n, c], "left")
+def _first_alias(aliases: Column, n: Column, c: Column) -> Column:
+    """Code of the first alias contained in the name or the city."""
+    hits = F.filter(aliases, lambda a: n.contains(a["key"]) | c.contains(a["key"]))
+    return F.get(hits, F.lit(0))["abbr"]
 
 
 def resolve_team(
@@ -169,16 +88,16 @@ def resolve_team(
     if use_full_name:
         f = f"__f{tag}"
         out = out.withColumn(f, F.concat(F.col(c), F.lit(" "), F.col(n)))
-        out = _join_tier(out, f, lookup._tier(lookup.full), f"__full{tag}").drop(f)
+        out = _join_tier(out, f, lookup.full, f"__full{tag}").drop(f)
         tiers.append(("full", f"__full{tag}"))
-    out = _join_tier(out, n, lookup._tier(lookup.name), f"__name{tag}")
-    out = _join_tier(out, c, lookup._tier(lookup.city), f"__city{tag}")
+    out = _join_tier(out, n, lookup.name, f"__name{tag}")
+    out = _join_tier(out, c, lookup.city, f"__city{tag}")
     tiers += [("name", f"__name{tag}"), ("city", f"__city{tag}")]
     alias_col = f"__alias{tag}"
-    if lookup.aliases is not None:
-        out = out.withColumn(alias_col, _alias_expr(lookup.aliases, F.col(n), F.col(c)))
-    else:
-        out = _join_aliases(out, n, c, lookup, alias_col)
+    unresolved = F.coalesce(*[F.col(t) for _, t in tiers]).isNull()
+    listed = f"__aliases{tag}"
+    out = out.withColumn(listed, lookup.aliases)
+    out = out.withColumn(alias_col, F.when(unresolved, _first_alias(F.col(listed), F.col(n), F.col(c)))).drop(listed)
     tiers.append(("alias", alias_col))
 
     code = F.coalesce(*[F.col(t) for _, t in tiers], F.lit(UNKNOWN))

@@ -183,6 +183,21 @@ def _manifest(listing: DataFrame, feed: str) -> DataFrame:
         F.current_timestamp().cast("timestamp_ntz").alias("builtAt"))
 
 
+def _built(spark: SparkSession, clean: DataFrame, name: str, cluster_by: list[str], out_dir: str | None, what: str) -> tuple[DataFrame, str]:
+    """Write a clean table by season and return it with its folder.
+
+    It is built in a fresh folder and checked for rows there; only then is a
+    table in ``out_dir`` replaced, so a failed build leaves the last one in use.
+    """
+    fresh = new_run_dir(spark, name)
+    write_parquet(clean, f"{fresh}/{name}", partition_by=["season"], cluster_by=cluster_by)
+    written = require_rows(read_parquet(spark, f"{fresh}/{name}", like=clean), what)
+    if out_dir is None:
+        return written, fresh
+    write_parquet(written, f"{out_dir}/{name}", partition_by=["season"], cluster_by=cluster_by)
+    return read_parquet(spark, f"{out_dir}/{name}", like=clean), out_dir
+
+
 def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the team feed and publish it.
 
@@ -191,11 +206,9 @@ def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     runs once) and records the manifest of source files last, so a failed
     build never looks current. Returns the written table.
     """
-    out = out_dir or new_run_dir(spark, "clean_team_games")
     t = FeedTables(spark, tables_dir)
     clean = clean_team_rows(t.team_games, TeamLookup.from_table(t.team_lookup))
-    write_parquet(clean, f"{out}/clean_team_games", partition_by=["season"], cluster_by=["game_id"])
-    written = require_rows(read_parquet(spark, f"{out}/clean_team_games", like=clean), "team feed")
+    written, out = _built(spark, clean, "clean_team_games", ["game_id"], out_dir, "team feed")
     write_csv(written, f"{out}/csv/clean_team_games")
     write_parquet(_manifest(t.source_files, "team-box"), f"{out}/manifest")
     return written
@@ -203,9 +216,6 @@ def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def clean_player_games_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the player feed; writes Parquet partitioned by season and fails if it is empty."""
-    out = out_dir or new_run_dir(spark, "clean_player_games")
     t = FeedTables(spark, tables_dir)
     clean = clean_player_rows(t.player_games, TeamLookup.from_table(t.team_lookup))
-    write_parquet(clean, f"{out}/clean_player_games", partition_by=["season"],
-                  cluster_by=["game_id", "person_id"])
-    return require_rows(read_parquet(spark, f"{out}/clean_player_games", like=clean), "player feed")
+    return _built(spark, clean, "clean_player_games", ["game_id", "person_id"], out_dir, "player feed")[0]

@@ -14,7 +14,7 @@ from courtline.functions.ids import derived_game_id, name_key, stable_id
 from courtline.functions.names import column_mapping, normalize_columns
 from courtline.functions.parsing import coerce_number, parse_game_date, season_label
 from courtline.functions.rates import per36_exprs, shooting_exprs
-from courtline.operators.dedup import keep_first
+from courtline.operators.dedup import keep_first_counted
 from courtline.operators.filters import IDLE_FILL_COLUMNS, exclude_non_league, fill_zero_minutes
 from courtline.operators.quality import input_contract, verify_advanced_stats
 from courtline.operators.teams import UNKNOWN, TeamLookup, resolve_both_sides, resolve_team
@@ -58,13 +58,13 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = normalize_columns(FeedTables(spark, tables_dir).team_games).select(
         "game_id", "source_file", "source_row", "team_name", "opponent_team_name", "team_score",
         "loaded_at")
-    return keep_first(t, ["game_id"], CLEAN_ORDER, "rows_in_group").drop("loaded_at")
+    return keep_first_counted(t, ["game_id"], CLEAN_ORDER, "rows_in_group").drop("loaded_at")
 
 
 def dedup_player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = normalize_columns(FeedTables(spark, tables_dir).player_games).select(
         "person_id", "game_id", "source_file", "source_row", "pts", "loaded_at")
-    return keep_first(p, ["person_id", "game_id"], CLEAN_ORDER, "rows_in_group").drop("loaded_at")
+    return keep_first_counted(p, ["person_id", "game_id"], CLEAN_ORDER, "rows_in_group").drop("loaded_at")
 
 
 def dedup_game_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def dedup_game_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = normalize_columns(t.team_games).select(
         "game_id", "team_name", "team_city", "source_file", "source_row", "team_score", "loaded_at")
     staged = resolve_team(staged, "team_name", "team_city", lookup, "player_team_abbr")
-    kept = keep_first(staged, ["game_id", "player_team_abbr"], CLEAN_ORDER, "rows_in_group")
+    kept = keep_first_counted(staged, ["game_id", "player_team_abbr"], CLEAN_ORDER, "rows_in_group")
     return kept.select("game_id", "player_team_abbr", "source_file", "source_row", "team_score",
                        "rows_in_group")
 

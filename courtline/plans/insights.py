@@ -55,7 +55,7 @@ def zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zscore_outliers_of(team_styles(spark, tables_dir)).groupBy("metric").agg(
+    return ST.zscore_outliers(season_features(spark, tables_dir)).groupBy("metric").agg(
         F.count(F.lit(1)).alias("outliers"))
 
 

@@ -1,13 +1,14 @@
 """Incremental refresh of the clean team table.
 
-A refreshable build keeps two tables: ``staged`` (every typed feed row before
-keep-first) and ``clean``. A refresh classifies feed files against the last
-manifest, reads only rows of new and changed files, drops staged rows of
-removed and changed files, and recomputes keep-first only for the game ids
-those rows touch; every other clean row is carried over unchanged. Because
-keep-first is decided over all staged rows of an affected game, a new early
-file can replace a previously kept row. The manifest is written last, so a
-failed refresh leaves the previous build current.
+A refreshable build keeps three tables: ``staged`` (every typed feed row),
+``first`` (the staged row kept for each game) and ``clean``. A refresh
+classifies feed files against the last manifest, reads only rows of new and
+changed files, drops staged rows of removed and changed files, and chooses the
+first row again only for the game ids those rows touch. Because that choice is
+made over all staged rows of an affected game, a new early file can replace a
+row kept before. Exclusion, codes and rates are derived anew for every row, so
+a changed lookup or a damaged clean table leaves no trace. The manifest is
+written last, so a failed refresh leaves the previous build current.
 """
 
 from __future__ import annotations
@@ -23,9 +24,6 @@ from courtline.sources.feeds import FeedTables
 from courtline.sources.manifest import classify_files, manifest_of
 from courtline.sources.sinks import read_parquet, write_parquet
 
-# Stale-file lists up to this size are pushed into the scan as an IN filter.
-MAX_PUSHED_PATHS = 10_000
-
 
 def files_to_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``refresh_if_stale``: status of every listed or previously built feed file."""
@@ -34,17 +32,16 @@ def files_to_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rows_of(feed: DataFrame, paths: DataFrame, path_col: str) -> DataFrame:
-    """Rows of ``feed`` whose file is in ``paths``: an IN filter on the scan when the list is
-    small enough, a semi join otherwise."""
-    if paths.count() <= MAX_PUSHED_PATHS:
-        listed = [r[0] for r in paths.collect()]
-        return feed.where(F.col(path_col).isin(listed))
-    return feed.join(paths.withColumnRenamed("path", path_col), path_col, "left_semi")
+    """Rows of ``feed`` whose file is in ``paths``; the scan skips row groups outside the paths' range."""
+    ends = paths.agg(F.min("path"), F.max("path")).first()
+    near = feed.where(F.col(path_col).between(F.lit(ends[0]), F.lit(ends[1])))
+    return near.join(paths.withColumnRenamed("path", path_col), path_col, "left_semi")
 
 
-def write_build(spark: SparkSession, staged: DataFrame, clean: DataFrame, listing: DataFrame,
-                out: str) -> DataFrame:
-    write_parquet(staged, f"{out}/staged")
+def _publish(spark: SparkSession, first: DataFrame, lookup: TeamLookup, listing: DataFrame, out: str) -> DataFrame:
+    """Write the kept rows, the clean table made from them and, last, the manifest."""
+    write_parquet(first, f"{out}/first")
+    clean = finish_team_rows(spark.read.parquet(f"{out}/first"), lookup)
     write_parquet(clean, f"{out}/clean", partition_by=["season"], cluster_by=["game_id"])
     written = require_rows(read_parquet(spark, f"{out}/clean", like=clean), "team feed")
     write_parquet(manifest_of(listing), f"{out}/manifest")
@@ -57,11 +54,7 @@ def build_refreshable(spark: SparkSession, feed: DataFrame, lookup: TeamLookup,
     staged = stage_team_rows(feed)
     write_parquet(staged, f"{out}/staged")
     staged = spark.read.parquet(f"{out}/staged")
-    clean = finish_team_rows(keep_first(staged, TEAM_KEYS, CLEAN_ORDER), lookup)
-    write_parquet(clean, f"{out}/clean", partition_by=["season"], cluster_by=["game_id"])
-    written = require_rows(read_parquet(spark, f"{out}/clean", like=clean), "team feed")
-    write_parquet(manifest_of(listing), f"{out}/manifest")
-    return written
+    return _publish(spark, keep_first(staged, TEAM_KEYS, CLEAN_ORDER), lookup, listing, out)
 
 
 def refresh_clean(
@@ -81,7 +74,7 @@ def refresh_clean(
     # Staged columns in the order the cleaning produces them, whatever order was stored.
     cols = stage_team_rows(feed).columns
     prev_staged = spark.read.parquet(f"{previous_dir}/staged").select(*cols)
-    prev_clean = spark.read.parquet(f"{previous_dir}/clean")
+    prev_first = spark.read.parquet(f"{previous_dir}/first").select(*cols)
     stale_files = stale.withColumnRenamed("path", "source_file")
     dropped = prev_staged.join(stale_files, "source_file", "left_semi").select(*cols)
     kept = prev_staged.join(stale_files, "source_file", "left_anti").select(*cols)
@@ -100,13 +93,9 @@ def refresh_clean(
         return df["game_id"].eqNullSafe(touched["game_id"])
 
     redo = staged.join(touched, hit(staged), "left_semi")
-    recomputed = finish_team_rows(keep_first(redo, TEAM_KEYS, CLEAN_ORDER), lookup)
-    carried = prev_clean.join(touched, hit(prev_clean), "left_anti").select(*recomputed.columns)
-    clean = carried.unionByName(recomputed)
-    write_parquet(clean, f"{out}/clean", partition_by=["season"], cluster_by=["game_id"])
-    written = require_rows(read_parquet(spark, f"{out}/clean", like=recomputed), "team feed")
-    write_parquet(manifest_of(listing), f"{out}/manifest")
-    return written
+    carried = prev_first.join(touched, hit(prev_first), "left_anti").select(*cols)
+    first = carried.unionByName(keep_first(redo, TEAM_KEYS, CLEAN_ORDER).select(*cols))
+    return _publish(spark, first, lookup, listing, out)
 
 
 def ensure_current(
@@ -126,7 +115,8 @@ def ensure_current(
     """
     stale = classify_files(listing, manifest).where("stale")
     if not force and stale.isEmpty():
-        return spark.read.parquet(f"{previous_dir}/clean")
+        like = finish_team_rows(spark.read.parquet(f"{previous_dir}/first"), lookup)
+        return read_parquet(spark, f"{previous_dir}/clean", like=like)
     return refresh_clean(spark, previous_dir, feed, lookup, listing, manifest, out)
 
 

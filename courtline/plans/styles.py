@@ -20,6 +20,13 @@ from courtline.session import materialize, new_run_dir
 from courtline.sources.sinks import ensure_database, publish_table, write_csv
 
 
+class TooFewTeamSeasons(ValueError):
+    """Clustering needs at least one row more than clusters."""
+
+
+SCORES = "k int, silhouette double, inertia double, selected boolean"
+
+
 @dataclass
 class StyleModel:
     """Everything the clustering job learns; all frames are small (one row per team-season or less)."""
@@ -43,6 +50,13 @@ class StyleModel:
 ROWS_PER_VECTOR_PARTITION = 100_000
 
 
+def style_vectors(features: DataFrame) -> DataFrame:
+    """Standardised vectors, dealt and sorted by season and team so that seeded fits repeat whatever the input's order."""
+    parts = max(1, math.ceil(features.count() / ROWS_PER_VECTOR_PARTITION))
+    vectors = C.standardized_vectors(features, feature_columns(features))
+    return materialize(vectors.repartition(parts, "season", "team").sortWithinPartitions("season", "team"))
+
+
 def fit_styles(
     features: DataFrame,
     k_range: Sequence[int] = C.K_RANGE,
@@ -56,13 +70,11 @@ def fit_styles(
     time as the k-means starts.
     """
     feats = materialize(features)
-    cols = feature_columns(feats)
     n = feats.count()
-    parts = max(1, math.ceil(n / ROWS_PER_VECTOR_PARTITION))
-    vectors = materialize(C.standardized_vectors(feats, cols).coalesce(parts))
+    vectors = style_vectors(feats)
     ks = [k for k in range(k_range[0], k_range[1] + 1) if 2 <= k <= n - 1]
     if not ks:
-        raise ValueError(f"no k in {k_range} fits {n} team-seasons")
+        raise TooFewTeamSeasons(f"no k in {k_range} fits {n} team-seasons")
     with ThreadPoolExecutor(max_workers=1) as side:
         pca = side.submit(C.pca_loadings, vectors) if with_pca else None
         fits = C.fit_kmeans_grid(vectors, ks, seed=seed, starts=starts)
@@ -74,7 +86,7 @@ def fit_styles(
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -np.inf, -r[0]))[0]
     scores = feats.sparkSession.createDataFrame(
         [(k, s, inertia, k == best) for k, s, inertia in rows],
-        "k int, silhouette double, inertia double, selected boolean",
+        SCORES,
     )
     assignments = materialize(assigned[best])
     model = StyleModel(feats, vectors, fits, scores, best, assignments, loadings=loadings)
@@ -96,8 +108,7 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Best of ten seeded k-means fits for one k, with distances to cluster means and inertia."""
     feats = materialize(season_features(spark, tables_dir))
-    vectors = materialize(C.standardized_vectors(feats, feature_columns(feats)).coalesce(
-        max(1, math.ceil(feats.count() / ROWS_PER_VECTOR_PARTITION))))
+    vectors = style_vectors(feats)
     fit = C.fit_kmeans_grid(vectors, [k])[k]
     d = materialize(C.cluster_distances(C.assign(vectors, fit)))
     inertia = d.agg(F.sum("distance_sq")).first()[0]
@@ -106,23 +117,29 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = materialize(season_features(spark, tables_dir))
-    vectors = materialize(C.standardized_vectors(feats, feature_columns(feats)).coalesce(
-        max(1, math.ceil(feats.count() / ROWS_PER_VECTOR_PARTITION))))
+    vectors = style_vectors(feats)
     return C.project(vectors, C.pca_loadings(vectors))
 
 
 def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return team_styles(spark, tables_dir).scores
+    """Silhouette and inertia of every k that the number of team-seasons allows, possibly none."""
+    try:
+        return team_styles(spark, tables_dir).scores
+    except TooFewTeamSeasons:
+        return spark.createDataFrame([], SCORES)
 
 
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return team_styles(spark, tables_dir).scores.where("selected").select("k", "silhouette")
+    """The selected k and its silhouette; both null with too few team-seasons to cluster."""
+    selected = select_k(spark, tables_dir).where("selected")
+    return selected.agg(F.first("k").alias("k"), F.first("silhouette").alias("silhouette"))
 
 
-def sampled_silhouette(spark: SparkSession, tables_dir: str, sample_rows: int = 500) -> DataFrame:
-    """Silhouette of the selected clustering estimated from a sample of points."""
-    m = team_styles(spark, tables_dir)
-    return C.sampled_silhouette(C.labeled_points([m.assignments]), sample_rows=sample_rows)
+def sampled_silhouette(spark: SparkSession, tables_dir: str, sample_rows: int = 500, k: int = 3) -> DataFrame:
+    """Silhouette of a clustering into ``k``, estimated from a sample of points; all pairs are never compared."""
+    vectors = style_vectors(materialize(season_features(spark, tables_dir)))
+    assigned = C.assign(vectors, C.fit_kmeans_grid(vectors, [k])[k])
+    return C.sampled_silhouette(C.labeled_points([materialize(assigned)]), sample_rows=sample_rows)
 
 
 def cluster_z_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:

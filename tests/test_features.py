@@ -7,9 +7,10 @@ from courtline.operators.features import team_season_features
 from courtline.operators.stats import cluster_profile, zscore_outliers
 from courtline.operators.trends import metric_trends, trend_leaders
 
+# Two invented games of one team.
 F1 = [
-    ("2023-2024", 1, "ABC", 100.0, 40.0, 80.0, 10.0, 30.0, 10.0, 12.0, 40.0, 10.0, 30.0, 25.0, 12.0, 7.0, 5.0, 5.0),
-    ("2023-2024", 2, "ABC", 110.0, 42.0, 84.0, 12.0, 36.0, 14.0, 16.0, 44.0, 12.0, 32.0, 28.0, 10.0, 6.0, 4.0, -3.0),
+    ("2011-2012", 7, "ASH", 91.0, 33.0, 75.0, 8.0, 25.0, 17.0, 20.0, 38.0, 9.0, 29.0, 18.0, 15.0, 9.0, 3.0, -8.0),
+    ("2011-2012", 8, "ASH", 97.0, 36.0, 79.0, 6.0, 19.0, 19.0, 24.0, 47.0, 14.0, 33.0, 22.0, 9.0, 4.0, 6.0, 11.0),
 ]
 F1_SCHEMA = ("season string, game_id long, player_team_abbr string, team_score double, field_goals_made double, "
              "field_goals_attempted double, three_pointers_made double, three_pointers_attempted double, "
@@ -21,13 +22,13 @@ F1_SCHEMA = ("season string, game_id long, player_team_abbr string, team_score d
 def test_two_games_of_one_team(spark, unique):
     row = team_season_features(spark.createDataFrame(F1, F1_SCHEMA), games_unique=unique).first().asDict()
     expect = {
-        "Games": 2, "PTS_per_game": 105, "FGA_per_game": 82, "FG3A_per_game": 33, "FTA_per_game": 14,
-        "pct_3PA": 66 / 164, "pct_FTA": 28 / 164, "FG_pct": 82 / 164, "FG3_pct": 22 / 66, "FT_pct": 24 / 28,
-        "eFG_pct": 93 / 164, "TS_pct": 210 / 352.64, "REB_per_game": 42, "OREB_per_game": 11,
-        "DREB_per_game": 31, "AST_per_game": 26.5, "TOV_per_game": 11, "AST_to_TOV": 53 / 22,
-        "STL_per_game": 6.5, "BLK_per_game": 4.5, "pace_proxy": 82, "plus_minus_avg": 1,
+        "Games": 2, "PTS_per_game": 94, "FGA_per_game": 77, "FG3A_per_game": 22, "FTA_per_game": 22,
+        "pct_3PA": 44 / 154, "pct_FTA": 44 / 154, "FG_pct": 69 / 154, "FG3_pct": 14 / 44, "FT_pct": 36 / 44,
+        "eFG_pct": 76 / 154, "TS_pct": 188 / (2 * (154 + 0.44 * 44)), "REB_per_game": 42.5, "OREB_per_game": 11.5,
+        "DREB_per_game": 31, "AST_per_game": 20, "TOV_per_game": 12, "AST_to_TOV": 40 / 24,
+        "STL_per_game": 6.5, "BLK_per_game": 4.5, "pace_proxy": 77, "plus_minus_avg": 1.5,
     }
-    assert (row["season"], row["team"]) == ("2023-2024", "ABC")
+    assert (row["season"], row["team"]) == ("2011-2012", "ASH")
     for k, v in expect.items():
         assert row[k] == pytest.approx(v, rel=1e-12), k
 

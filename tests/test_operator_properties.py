@@ -4,7 +4,7 @@ import pandas as pd
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from courtline.operators.dedup import keep_first
+from courtline.operators.dedup import keep_first_counted
 from courtline.operators.teams import UNKNOWN, TeamLookup, resolve_team
 
 FAST = settings(max_examples=6, deadline=None, phases=[Phase.explicit, Phase.generate])
@@ -24,7 +24,7 @@ def deliveries(draw):
 @given(deliveries())
 def test_keep_first_matches_pandas(spark, rows):
     df = spark.createDataFrame(rows, "k long, ord long, v long")
-    got = sorted(((r["k"], r["ord"], r["v"], r["n"]) for r in keep_first(df, ["k"], ["ord"], "n").collect()),
+    got = sorted(((r["k"], r["ord"], r["v"], r["n"]) for r in keep_first_counted(df, ["k"], ["ord"], "n").collect()),
                  key=repr)
     pdf = pd.DataFrame(rows, columns=["k", "ord", "v"]).astype({"k": "Int64"})
     expect = []

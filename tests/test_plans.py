@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from courtline.operators.dedup import keep_first
+from courtline.operators.dedup import keep_first, keep_first_counted
 from courtline.operators.teams import TeamLookup, resolve_both_sides
 from courtline.plans.cleaning import clean_team_table
 from courtline.plans.season import season_features
@@ -57,8 +57,8 @@ def test_keep_first_is_stable_under_repartitioning(spark, odd):
     raw = spark.read.parquet(f"{odd}/team_games.parquet")
     order = ["loadedAt", "sourceFile", "sourceRow"]
     cols = ["gameId", "sourceFile", "sourceRow", "teamScore"]
-    a = keep_first(raw.repartition(1), ["gameId"], order, "n").select(*cols, "n")
-    b = keep_first(raw.repartition(16, "sourceRow"), ["gameId"], order, "n").select(*cols, "n")
+    a = keep_first_counted(raw.repartition(1), ["gameId"], order, "n").select(*cols, "n")
+    b = keep_first_counted(raw.repartition(16, "sourceRow"), ["gameId"], order, "n").select(*cols, "n")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == raw.select("gameId").distinct().count()
 
@@ -75,18 +75,24 @@ def test_resolution_keeps_row_count(spark, odd):
     assert out.where(F.col("player_team_abbr").isNull()).count() == 0
 
 
-def test_keep_first_combines_before_the_shuffle(spark):
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
     # A hot group: most rows share the null key; the rest are unique keys.
     hot = [(None, i, i * 10) for i in range(3000)]
     rest = [(i, 5000 + i, i) for i in range(500)]
-    df = spark.createDataFrame(hot + rest, "k long, ord long, v long").repartition(8)
-    out = keep_first(df, ["k"], ["ord"], "n")
-    plan = _plan(out)
-    before_exchange = plan[plan.index("Exchange"):]
-    assert "partial_min_by" in before_exchange, plan
-    got = {r["k"]: (r["ord"], r["n"]) for r in out.collect()}
-    assert got[None] == (0, 3000)
-    assert len(got) == 501 and all(got[i] == (5000 + i, 1) for i in range(500))
+    df = spark.createDataFrame(hot + rest, "k long, ord long, v long").repartition(8, "v")
+    for out, step in ((keep_first(df, ["k"], ["ord"]), "WindowGroupLimit"), (keep_first_counted(df, ["k"], ["ord"], "n"), "partial_min_by")):
+        plan = _plan(out)
+        assert step in plan[plan.index("Exchange"):], plan
+        got = {r["k"]: r["ord"] for r in out.collect()}
+        assert got == {None: 0, **{i: 5000 + i for i in range(500)}}
+    assert {r["n"] for r in out.collect()} == {3000, 1}
+
+
+def test_keep_first_reads_only_needed_columns(spark, sf001):
+    from courtline.plans.star import dim_players
+
+    scans = [line for line in _plan(dim_players(spark, sf001)).splitlines() if "ReadSchema" in line]
+    assert scans and not any("fieldGoalsMade" in line for line in scans)
 
 
 def test_unused_team_codes_cost_no_joins(spark, sf001):

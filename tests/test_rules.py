@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtline.functions.names import clean_names, snake_case
 from courtline.functions.parsing import coerce_number, parse_game_date, season_label
 from courtline.functions.rates import guarded_ratio, per36
-from courtline.operators.dedup import keep_first
+from courtline.operators.dedup import keep_first_counted
 from courtline.operators.filters import exclude_non_league, fill_zero_minutes
 from courtline.operators.teams import TeamLookup, resolve_team
 
@@ -61,7 +61,7 @@ def test_keep_first_runs_before_exclusion(spark):
     df = spark.createDataFrame(
         [(1, "Royals", "Celtics", 1), (1, "Lakers", "Celtics", 2), (None, "A", "B", 3), (None, "C", "D", 4)],
         "game_id long, team_name string, opponent_team_name string, source_row long")
-    kept = keep_first(df, ["game_id"], ["source_row"], "n")
+    kept = keep_first_counted(df, ["game_id"], ["source_row"], "n")
     got = sorted(((r["game_id"], r["team_name"], r["n"]) for r in kept.collect()), key=repr)
     assert got == sorted([(1, "Royals", 2), (None, "A", 2)], key=repr)
     assert exclude_non_league(kept).where("game_id = 1").count() == 0
@@ -118,24 +118,17 @@ def test_csv_feed_reader(spark, sf001, tmp_path):
     assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
 
 
-def test_large_lookup_path_gives_same_codes(spark, odd, monkeypatch):
-    from courtline.operators import teams
+def test_aliases_are_tried_in_order_and_empty_keys_match_all(spark):
+    entries = [(1, "alias", "hawk", "LAST", None), (2, "alias", "hawk", "TWO", 2), (3, "alias", "night", "ONE", 1),
+               (4, "name", "comets", "COM", 0), (5, "city", "harlow bay", None, 0)]
+    schema = "entryId long, tier string, lookupKey string, abbr string, priority int"
+    teams = spark.createDataFrame([("Night Hawks", None), ("Hawks", "Harlow Bay"), (" COMETS ", None), (None, None)], "name string, city string")
 
-    t = spark.read.parquet(f"{odd}/team_games.parquet").select("teamName", "teamCity").distinct()
-    lookup = spark.read.parquet(f"{odd}/team_lookup.parquet")
-    small = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
-    monkeypatch.setattr(teams, "MAX_BROADCAST_LOOKUP_ROWS", 10)
-    large = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    def codes(rows):
+        lookup = TeamLookup.from_table(spark.createDataFrame(rows, schema))
+        return {r["name"]: r["code"] for r in resolve_team(teams, "name", "city", lookup, "code").collect()}
 
-
-def test_long_alias_lists_match_the_expression_path(spark, odd, monkeypatch):
-    from courtline.operators import teams
-
-    t = spark.read.parquet(f"{odd}/team_games.parquet").select("teamName", "teamCity").distinct()
-    lookup = spark.read.parquet(f"{odd}/team_lookup.parquet")
-    short = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
-    monkeypatch.setattr(teams, "MAX_ALIAS_EXPRESSION_ROWS", 0)
-    joined = resolve_team(t, "teamName", "teamCity", TeamLookup.from_table(lookup), "code", tier_col="tier")
-    assert short.exceptAll(joined).count() == 0 and joined.exceptAll(short).count() == 0
-    assert "Nested" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert codes(entries) == {"Night Hawks": "ONE", "Hawks": "TWO", " COMETS ": "COM", None: "UNKNOWN"}
+    assert codes([e for e in entries if e[0] != 2])["Hawks"] == "LAST"
+    assert codes([*entries, (6, "alias", "", "ANY", 9)])[None] == "ANY"
+    assert codes([]) == dict.fromkeys(("Night Hawks", "Hawks", " COMETS ", None), "UNKNOWN")

@@ -191,3 +191,38 @@ def test_ensure_current_reuses_an_up_to_date_build(spark, sf001, tmp_path):
     forced = ensure_current(spark, prev, t.team_games, lookup, listing, manifest_of(listing),
                             str(tmp_path / "forced"), force=True)
     assert _rows(forced.select(*built.columns)) == _rows(built)
+
+
+def test_refresh_ignores_damage_and_follows_the_lookup(spark, sf001, tmp_path):
+    from courtline.operators.teams import TeamLookup
+    from courtline.plans.cleaning import clean_team_rows
+    from courtline.plans.refresh import build_refreshable, ensure_current, refresh_clean
+    from courtline.sources.manifest import manifest_of
+
+    t = FeedTables(spark, sf001)
+    listing = t.source_files.where("feed = 'team-box'")
+    manifest = manifest_of(listing)
+    old = TeamLookup.from_table(t.team_lookup)
+    built = build_refreshable(spark, t.team_games, old, listing, str(tmp_path / "one"))
+    assert ensure_current(spark, str(tmp_path / "one"), t.team_games, old, listing, manifest, "unused").columns == built.columns
+    built.limit(3).write.mode("overwrite").parquet(str(tmp_path / "one" / "damaged"))
+    spark.read.parquet(str(tmp_path / "one" / "damaged")).write.mode("overwrite").parquet(str(tmp_path / "one" / "clean"))
+    renamed = TeamLookup.from_table(t.team_lookup.withColumn("abbr", F.concat("abbr", F.lit("X"))))
+    got = refresh_clean(spark, str(tmp_path / "one"), t.team_games, renamed, listing, manifest, str(tmp_path / "two"))
+    want = clean_team_rows(t.team_games, renamed).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_failed_build_leaves_the_last_table(spark, sf001, tmp_path):
+    import pytest
+
+    from courtline.plans.cleaning import EmptyCleanTable, clean_team_games_job
+
+    out, empty = str(tmp_path / "out"), str(tmp_path / "empty")
+    rows = clean_team_games_job(spark, sf001, out).count()
+    for name in ("team_games", "team_lookup", "source_files"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    with pytest.raises(EmptyCleanTable):
+        clean_team_games_job(spark, empty, out)
+    assert spark.read.parquet(f"{out}/clean_team_games").count() == rows > 0
+    assert spark.read.parquet(f"{out}/manifest").count() > 0
