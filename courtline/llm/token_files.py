@@ -13,7 +13,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,8 +36,8 @@ PAIRS_PER_ROUND = 4000
 MIN_PAIR_COUNT = 16
 MAX_SYMBOLS = 1 << 16
 HASH_BITS = 20
-CACHED_WORDS = 400_000
-CACHED_WORD_CHARS = 64
+REMEMBERED = 400_000
+REMEMBERED_CHARS = 64
 MAGIC = b"TOKGRAM1"
 
 # Words whose normal form is their lower case, and how they fall apart: contractions, letters, single digits, signs.
@@ -45,6 +45,20 @@ PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
 PLAIN_PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+")
 
 
+class Remembered(dict):
+    """Ids of strings, each encoded when first asked for; long strings are not kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, value: str) -> bytes:
+        ids = self.encode(value)
+        if len(value) <= REMEMBERED_CHARS:
+            self[value] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes whole texts, each distinct word once while it is remembered.
 
@@ -56,38 +70,26 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = Remembered(self._word), Remembered(self._part)
         latin = [c for c in map(chr, range(0x21, 0x180)) if PLAIN_WORD.fullmatch(c)]
         self.alphabet = {ord(c): ByteLevel(False, use_regex=False).pre_tokenize_str(c)[0][0] for c in latin}
 
     def _part(self, part: str) -> bytes:
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(part.translate(self.alphabet))]).tobytes()
-        self.parts[part] = ids
-        return ids
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(part.translate(self.alphabet))]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if PLAIN_WORD.fullmatch(word) and "<|" not in word:
+            if word.isalpha():
+                return self.parts[word.lower()]
+            return b"".join(map(self.parts.__getitem__, PLAIN_PART.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         """Ids of the text as unsigned 32-bit integers."""
-        words, parts = text.replace("\n", " ").split(" "), self.parts
-        new, others = [w for w in set(words) if w not in self.words], []
-        for word in new:
-            if PLAIN_WORD.fullmatch(word) and "<|" not in word:
-                own = [word.lower()] if word.isalpha() else PLAIN_PART.findall(word.lower())
-                self.words[word] = b"".join([parts.get(p) or self._part(p) for p in own])
-            else:
-                others.append(word)
-        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ()
-        self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
-        out = b"".join(map(self.words.__getitem__, words))
-        for word in new:
-            if len(word) > CACHED_WORD_CHARS:
-                del self.words[word]
-                parts.clear()
-        if len(self.words) > CACHED_WORDS:
-            self.words = {"": b""}
-        if len(parts) > CACHED_WORDS:
-            parts.clear()
-        return out
+        for known in (self.words, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -109,8 +111,9 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
             break
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
-        slots[(symbols[:-1] == END_ID) | (symbols[1:] == END_ID)] = -1
-        counts = np.bincount(slots[slots >= 0], minlength=1 << HASH_BITS)
+        ends = np.flatnonzero(symbols == END_ID)
+        slots[ends[ends < len(slots)]] = slots[ends[ends > 0] - 1] = 1 << HASH_BITS
+        counts = np.bincount(slots, minlength=(1 << HASH_BITS) + 1)[:-1]
         top = np.argpartition(-counts, min(room, len(counts) - 1))[:room]
         top = top[counts[top] >= MIN_PAIR_COUNT]
         if not len(top):
@@ -126,11 +129,10 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         # Of overlapping occurrences, every other one is replaced.
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
         at = at[(at - run_start) % 2 == 0]
-        replaced = symbols.copy()
-        replaced[at] = first_symbol + len(rules) + rule[at]
+        symbols[at] = first_symbol + len(rules) + rule[at]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols = replaced[keep]
+        symbols = symbols[keep]
         rules = np.concatenate([rules, np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
     return symbols, rules
 
@@ -189,11 +191,16 @@ class Shard:
     def __len__(self) -> int:
         return len(self.keys)
 
+    def documents(self, first: int, end: int) -> list[np.ndarray]:
+        """Ids of the documents from ``first`` to before ``end``, decoded in one go."""
+        begin, stop = int(self.symbol_starts[first]), int(self.symbol_starts[end])
+        self.file.seek(self.start + begin * self.kind.itemsize)
+        symbols = np.frombuffer(self.file.read((stop - begin) * self.kind.itemsize), self.kind)
+        ids = expand(symbols, self.rules, self.first_symbol)
+        return np.split(ids, self.token_starts[first + 1:end] - self.token_starts[first])
+
     def document(self, k: int) -> np.ndarray:
-        first, end = self.symbol_starts[k:k + 2].tolist()
-        self.file.seek(self.start + first * self.kind.itemsize)
-        symbols = np.frombuffer(self.file.read((end - first) * self.kind.itemsize), self.kind)
-        return expand(symbols, self.rules, self.first_symbol)
+        return self.documents(k, k + 1)[0]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
@@ -254,7 +261,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     some = range(first, min(len(shard), first + 256))
                     keys = pa.array(shard.keys[some.start:some.stop], pa.int64(), mask=shard.null_keys[some.start:some.stop].astype(bool))
                     yield pa.record_batch([keys, pa.array(shard.token_starts[some.start:some.stop] + at, pa.int64()),
-                                           pa.array([shard.document(k).astype("<u4").tobytes() for k in some], pa.binary())],
+                                           pa.array([ids.astype("<u4").tobytes() for ids in shard.documents(some.start, some.stop)], pa.binary())],
                                           names=["doc_id", "start", "ids"])
 
     return spread(placed, "file").mapInArrow(run, "doc_id long, start long, ids binary")

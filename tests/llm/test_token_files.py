@@ -51,6 +51,9 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_dir, monke
     docs = spark.createDataFrame(rows, "doc_id long, text string, part int")
     files = token_files.write_token_files(docs, str(tmp_path), path)
     assert files.count() >= 2
+    for f in files.collect():
+        shard = token_files.Shard(f.file)
+        assert [shard.document(k).tolist() for k in range(len(shard))] == [d.tolist() for d in shard.documents(0, len(shard))]
     check(spark, docs, files, path)
     empty = token_files.write_token_files(docs.limit(0), str(tmp_path), path)
     assert token_files.read_token_files(empty).count() == 0
