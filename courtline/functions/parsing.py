@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading and trailing white space; Spark's trim() removes only blanks.
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -43,6 +44,18 @@ def coerce_number(c: Column) -> Column:
     return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
 
 
+def from_text(c: Column, kind: T.DataType) -> Column:
+    """The value that a file's text stands for, null if it has none of the type.
+
+    Whole numbers go through an exact decimal, so ``101``, ``101.0`` and
+    ``1.01E2`` are equal and long ids keep every digit.
+    """
+    if not isinstance(kind, T.IntegralType):
+        return c.try_cast(kind)
+    exact = c.try_cast(T.DecimalType(38, 18))
+    return F.when(exact == F.floor(exact), exact.try_cast(kind))
+
+
 # Text columns that stay text when a raw frame is coerced to numbers.
 TEXT_COLUMNS = (
     "player_name", "team", "team_name", "team_city", "opponent", "opponent_team_name",
@@ -58,8 +71,6 @@ def coerce_numeric(df, keep_text=TEXT_COLUMNS):
     Id columns keep their values as read, so long ids never pass through a
     double.
     """
-    from pyspark.sql import types as T
-
     fixes = {
         f.name: coerce_number(F.col(f.name))
         for f in df.schema.fields

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from courtline.functions.ids import player_id
+from courtline.functions.ids import derived_game_id, player_id
 from courtline.functions.names import normalize_columns
 from courtline.functions.parsing import coerce_number, parse_game_date, season_label
 from courtline.functions.rates import per36_columns, shooting_columns
@@ -26,7 +27,8 @@ from courtline.operators.dedup import keep_first
 from courtline.operators.filters import exclude_non_league, fill_zero_minutes
 from courtline.operators.teams import TeamLookup, resolve_both_sides, resolve_team
 from courtline.session import new_run_dir
-from courtline.sources.feeds import FeedTables
+from courtline.sources.deliveries import read_delivery
+from courtline.sources.feeds import TEAM_GAMES_SCHEMA, FeedTables
 from courtline.sources.sinks import read_parquet, write_csv, write_parquet
 
 # Delivery order after renaming; rows equal in it are copies.
@@ -68,7 +70,10 @@ def finish_team_rows(kept: DataFrame, lookup: TeamLookup, resolved: bool = False
                           "opponent_team_abbr")
     have = set(df.columns)
     name = F.col("player_name") if "player_name" in have else F.lit(None).cast("string")
+    own_id = [] if "game_id" in have else [
+        derived_game_id(F.col("game_date"), F.col("player_team_abbr"), F.col("opponent_team_abbr")).alias("game_id")]
     return df.select(
+        *own_id,
         *[c for c in df.columns if c not in ("player_team_abbr", "opponent_team_abbr")],
         "player_team_abbr",
         "opponent_team_abbr",
@@ -100,16 +105,18 @@ def clean_team_rows(
     With ``by_side`` keep-first is per (game id, own team code), resolved
     before deduplication, so both sides of a game survive. ``columns``
     restricts the raw columns carried (for jobs that need only some).
+
+    A feed without game ids has nothing to tell repeats by: every row stays,
+    and its id is derived from the date and both team codes.
     """
     if columns is not None:
         raw = raw.select(*[c for c in raw.columns if c in columns])
     staged = stage_team_rows(raw)
     if by_side:
         staged = resolve_team(staged, "team_name", "team_city", lookup, "player_team_abbr")
-        kept = keep_first(staged, TEAM_SIDE_KEYS, CLEAN_ORDER)
-        return finish_team_rows(kept, lookup, resolved=True)
-    kept = keep_first(staged, TEAM_KEYS, CLEAN_ORDER)
-    return finish_team_rows(kept, lookup)
+    if "game_id" in staged.columns:
+        staged = keep_first(staged, TEAM_SIDE_KEYS if by_side else TEAM_KEYS, CLEAN_ORDER)
+    return finish_team_rows(staged, lookup, resolved=by_side)
 
 
 def stage_player_rows(raw: DataFrame) -> DataFrame:
@@ -214,6 +221,19 @@ def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return written
 
 
+def clean_delivery(spark: SparkSession, raw: DataFrame, lookup: TeamLookup, out_dir: str | None = None) -> DataFrame:
+    """Clean delivered team rows and write the table as Parquet and as headered CSV; fails if it is empty."""
+    written, out = _built(spark, clean_team_rows(raw, lookup), "clean_team_games", ["game_id"], out_dir, "delivery")
+    write_csv(written, f"{out}/csv/clean_team_games")
+    return written
+
+
+def clean_delivered_files(spark: SparkSession, folder: str, lookup: TeamLookup, out_dir: str | None = None,
+                          schema: StructType = TEAM_GAMES_SCHEMA) -> DataFrame:
+    """Clean a folder of CSV files and workbooks; leave ``gameId`` out of the schema if the files have none."""
+    return clean_delivery(spark, read_delivery(spark, folder, schema), lookup, out_dir)
+
+
 def clean_player_games_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the player feed; writes Parquet partitioned by season and fails if it is empty."""
     t = FeedTables(spark, tables_dir)

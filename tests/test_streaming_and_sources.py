@@ -12,6 +12,7 @@ from courtline.plans.cleaning import clean_team_rows
 from courtline.sources.feeds import TEAM_GAMES_SCHEMA, FeedTables
 from courtline.sources.manifest import classify_files
 from courtline.sources.workbooks import read_workbook_folder, sheet_rows
+from workbook import tiny_workbook
 from courtline.streaming.ingest import stream_clean_team_games, stream_dedup_players
 
 
@@ -85,37 +86,10 @@ def test_classify_files(spark):
                    "d": ("unchanged", False), "A": ("removed", True)}
 
 
-def _tiny_workbook(header, rows):
-    import io
-    import zipfile
-    from xml.sax.saxutils import escape
-
-    def cell(ref, v):
-        if isinstance(v, (int, float)):
-            return f'<c r="{ref}"><v>{v}</v></c>'
-        return f'<c r="{ref}" t="s"><v>{strings.index(v)}</v></c>'
-
-    strings = sorted({v for r in [header, *rows] for v in r if isinstance(v, str)})
-    body = "".join(
-        f'<row r="{i}">' + "".join(cell(f"{chr(65 + j)}{i}", v) for j, v in enumerate(r) if v is not None) + "</row>"
-        for i, r in enumerate([header, *rows], 1))
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   f'<Relationship Id="rId7" Type="{rel}/worksheet" Target="worksheets/data.xml"/></Relationships>')
-        z.writestr("xl/worksheets/data.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
-        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
-    return buf.getvalue()
-
-
 def test_workbook_reader(spark, tmp_path):
     # Made-up rows; the second leaves a cell empty and the third holds text where a number belongs.
-    content = _tiny_workbook(["gameId", "teamName", "teamScore"], [[1, "Comets", 101.0], [2, None, 99.0], [3, "A & B", "x"]])
-    assert sheet_rows(content)[2] == ["2", None, "99.0"]
+    content = tiny_workbook(["gameId", "teamName", "teamScore"], [[1, "Comets", 101.0], [2, None, 99.0], [3, "A & B", "x"]])
+    assert list(sheet_rows(content))[2] == ["2", None, "99.0"]
     (tmp_path / "wb").mkdir()
     (tmp_path / "wb" / "one.xlsx").write_bytes(content)
     (tmp_path / "wb" / "two.xlsx").write_bytes(content)
