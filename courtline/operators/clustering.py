@@ -39,8 +39,9 @@ SEED = 42
 STARTS = 10
 MAX_ITER = 300
 K_RANGE = (3, 6)
-# Points scored per broadcast chunk in the silhouette; bounds what one task holds.
+# Points scored per broadcast chunk in the silhouette, and rows of the distance matrix that a task holds at once.
 SILHOUETTE_CHUNK_ROWS = 20_000
+ANCHORS_PER_BLOCK = 1_000
 
 
 # ---------------------------------------------------------------- standardisation
@@ -178,29 +179,25 @@ def cluster_distances(assigned: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silhouette
 
 def _distance_sums(anchors: pd.DataFrame, n_labelings: int):
-    """mapInPandas body: per (anchor, labeling, cluster), sum and count of distances."""
-    a_ids = anchors["id"].to_numpy()
-    a_x = np.stack(anchors["z"].to_numpy()) if len(anchors) else np.zeros((0, 0))
+    """mapInPandas body: per (anchor, labeling, cluster), sum and count of distances.
+
+    Distances are computed for a block of anchors at a time, which bounds the matrix.
+    """
+    blocks = [(anchors["id"].to_numpy()[i:i + ANCHORS_PER_BLOCK], np.stack(anchors["z"].to_numpy()[i:i + ANCHORS_PER_BLOCK]))
+              for i in range(0, len(anchors), ANCHORS_PER_BLOCK)]
 
     def run(batches):
         for b in batches:
-            if b.empty or len(a_ids) == 0:
+            if b.empty:
                 continue
             x = np.stack(b["z"].to_numpy())
-            d = np.sqrt(np.maximum(
-                (a_x ** 2).sum(1)[:, None] + (x ** 2).sum(1)[None, :] - 2 * a_x @ x.T, 0.0))
             labels = np.stack(b["labels"].to_numpy())
-            out = []
-            for j in range(n_labelings):
-                lab = labels[:, j]
-                for c in np.unique(lab):
-                    m = lab == c
-                    out.append(pd.DataFrame({
-                        "anchor": a_ids, "labeling": j, "cluster": int(c),
-                        "dist_sum": d[:, m].sum(1), "n": int(m.sum()),
-                    }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            for ids, a in blocks:
+                d = np.sqrt(np.maximum((a ** 2).sum(1)[:, None] + (x ** 2).sum(1)[None, :] - 2 * a @ x.T, 0.0))
+                for j in range(n_labelings):
+                    for c in np.unique(labels[:, j]):
+                        m = labels[:, j] == c
+                        yield pd.DataFrame({"anchor": ids, "labeling": j, "cluster": int(c), "dist_sum": d[:, m].sum(1), "n": int(m.sum())})
     return run
 
 

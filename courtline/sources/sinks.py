@@ -72,17 +72,19 @@ def publish_table(
     path: str,
     database: str = CATALOG_DATABASE,
     bucket_by: str | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
     partition_by: Sequence[str] = (),
 ) -> str:
     """Replace catalog table ``database.name`` with ``df``, stored at ``path``.
 
     With ``bucket_by`` rows are hashed into ``buckets`` files sorted by that
-    column, so later joins and lookups on it skip the shuffle and sort. The
+    column, so later joins and lookups on it skip the shuffle and sort; by
+    default there are as many as the session has shuffle partitions. The
     rows are first repartitioned by the same hash into ``buckets`` tasks, so
     each task writes one bucket file rather than one file per bucket.
     """
     full = f"{database}.{name}"
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if bucket_by and not partition_by:
         df = df.repartition(buckets, bucket_by)
     w = df.write.mode("overwrite").option("path", path).format("parquet")
