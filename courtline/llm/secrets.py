@@ -26,8 +26,7 @@ ASSIGN_MIN_CHARS = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# A digit inside a long unbroken string; prose has hardly any.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,24}[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|credential|private|bearer|login|signature", re.IGNORECASE)
 SENSITIVE_CHARS = 64
 SURROUNDING_CHARS = 1024
@@ -76,7 +75,7 @@ def novel_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str,
         start, end = m.span()
         if any(s < end and start < e for _, s, e in known):
             continue
-        if not SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start):
+        if not (SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start) or SENSITIVE.search(text, end, end + SENSITIVE_CHARS)):
             continue
         before, after = text[max(0, start - SURROUNDING_CHARS):start], text[end:end + SURROUNDING_CHARS]
         if marginal_bytes(m[0], before, after) >= MIN_BYTES_PER_CHAR * (end - start):
