@@ -4,8 +4,9 @@ Patterns find e-mail and IP addresses, card and phone numbers. A document often
 repeats such a value in another form (a phone number without its country code,
 the name part of an address), which no pattern can tell from harmless text. A
 skip-chain conditional random field labels these: its nodes are the strings
-with digits or an at sign, a chain links neighbours, and strings that repeat or
-resemble each other, however far apart, are tied to one shared node. Loopy
+with digits or an at sign, known numbers in any grouping and the name parts of
+known addresses. A chain links neighbours, and strings that repeat or resemble
+each other, however far apart, are tied to one shared node. Loopy
 message passing then carries a label along the ties.
 
 The field is trained on the whole corpus, with the pattern matches as labels:
@@ -36,8 +37,14 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 MENTION = re.compile(r"[0-9@][A-Za-z0-9._%+@-]*")
+WORD = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9])?")
+# Name parts that stand for an office and are common words in a text.
+OFFICES = frozenset("""abuse accounts admin administrator billing careers contact customer editor enquiries feedback hello
+    helpdesk inquiries marketing media membership newsletter noreply office orders postmaster press privacy reception
+    sales security service services subscribe support webmaster""".split())
 
 TIE_DIGITS = 7
+TIE_LETTERS = 5
 MESSAGE_ROUNDS = 8
 MIN_PROBABILITY = 0.5
 MENTIONS = "array<struct<start:int,end:int,label:int,shape:int,ties:array<string>>>"
@@ -79,7 +86,7 @@ def _ties(value: str) -> list[str]:
     """What a string shares with others that name the same thing."""
     name = value.partition("@")[0].lower().strip(".-_+%")
     digits = "".join(DIGITS.findall(value))
-    return ([f"t{name}"] if len(name) >= 5 else []) + ([f"d{digits[-TIE_DIGITS:]}"] if len(digits) >= TIE_DIGITS else [])
+    return ([f"t{name}"] if len(name) >= TIE_LETTERS else []) + ([f"d{digits[-TIE_DIGITS:]}"] if len(digits) >= TIE_DIGITS else [])
 
 
 def _shape(value: str) -> int:
@@ -88,10 +95,37 @@ def _shape(value: str) -> int:
     return digits * 8 + 4 * any(c.isalpha() for c in value) + 2 * ("@" in value) + any(c in "-. ()" for c in value)
 
 
+def _number_again(digits: str) -> re.Pattern:
+    """Finds a number by its last digits, with any more of it that stands before them, however it is grouped."""
+    gap = r"[\x20().-]{0,3}"
+    before = ""
+    for digit in digits[:-TIE_DIGITS]:
+        before = f"(?:{before}{digit}{gap})?"
+    return re.compile(rf"(?<![A-Za-z0-9_@%.+-])[+(]{{0,2}}{before}{gap.join(digits[-TIE_DIGITS:])}(?![A-Za-z0-9_@%]|[.-][A-Za-z0-9])")
+
+
+def repeats(text: str, base: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Where numbers and name parts of addresses that a pattern found stand again, outside the matches and each other."""
+    numbers = {"".join(DIGITS.findall(text[s:e])) for kind, s, e in base if kind in ("card", "phone")}
+    names = {text[s:e].partition("@")[0].lower().strip(".-_+%") for kind, s, e in base if kind == "email"} - OFFICES
+    found = [m.span() for number in numbers for m in _number_again(number).finditer(text)]
+    found = [(s + (text[s] == "(" and ")" not in text[s:e]), e) for s, e in found]
+    if names := {name for name in names if len(name) >= TIE_LETTERS}:
+        found += [m.span() for m in WORD.finditer(text) if m[0].lower() in names]
+    own, end, taken, k = [], 0, sorted((s, e) for _, s, e in base), 0
+    for s, e in sorted(found, key=lambda span: (span[0], -span[1])):
+        while k < len(taken) and taken[k][1] <= s:
+            k += 1
+        if s >= end and not any(a < e and s < b for a, b in taken[k:k + len(KINDS)]):
+            own.append((s, e))
+            end = e
+    return own
+
+
 def mentions(text: str, base: list[tuple[str, int, int]]) -> list[tuple[int, int, int, int, list[str]]]:
-    """Pattern matches, and all other strings with a digit or an at sign, in the order of the text."""
+    """Pattern matches, their repeats, and all other strings with a digit or an at sign, in the order of the text."""
     found, end = [], 0
-    taken = sorted((s, e, kind) for kind, s, e in base)
+    taken = sorted([(s, e, kind) for kind, s, e in base] + [(s, e, "none") for s, e in repeats(text, base)])
     nodes = [(s, e, LABELS.index(kind)) for s, e, kind in taken]
     k = 0
     for m in MENTION.finditer(text):
@@ -123,6 +157,8 @@ def train(marked: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     node = marked.select(F.explode("mentions").alias("m"))
     for r in node.groupBy("m.shape", "m.label").count().collect():
         shapes[r["shape"], r["label"]] = r["count"]
+    # No pattern matches a word without digits and at sign, so its shape says nothing: ties and neighbours decide.
+    shapes[[shape for shape in range(8) if not shape & 2]] = 0
     pairs = F.expr("transform(slice(mentions, 2, size(mentions)), (m, i) -> struct(mentions[i].label AS a, m.label AS b))")
     for r in marked.where(F.size("mentions") > 1).select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").count().collect():
         chain[r["a"], r["b"]] = r["count"]
