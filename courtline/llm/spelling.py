@@ -49,38 +49,53 @@ def after(value: Column, letters: Column) -> Column:
     return F.substring(value, letters + 1, F.length(value))
 
 
+def mark(ending: Column) -> Column:
+    """Two of 64 bits that stand for the ending of a word."""
+    h = F.xxhash64(ending)
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    return bit(h).bitwiseOR(bit(F.shiftright(h, 6)))
+
+
 def trie(spelt: DataFrame) -> DataFrame:
     """Edges from the middle of the words in ``spelt`` on.
 
     ``prefix`` leads into an edge, which ends at ``node``, where words part or one
     ends; ``is_word`` tells whether one does and ``parts`` whether longer ones follow.
+    ``endings`` has the marks of all that follows the prefix in some word.
     """
     size = F.length("spelt")
     prefixes = spelt.select("spelt", F.explode(F.sequence(F.floor(size / 2).cast("int"), size)).alias("k"))
-    spans = prefixes.groupBy(F.left("spelt", F.col("k")).alias("prefix")).agg(F.min("spelt").alias("low"), F.max("spelt").alias("high"))
+    spans = prefixes.groupBy(F.left("spelt", F.col("k")).alias("prefix")).agg(F.min("spelt").alias("low"), F.max("spelt").alias("high"),
+        F.bit_or(mark(after(F.col("spelt"), F.col("k")))).alias("endings"))
     # What the first and the last word have in common, all between them have.
     lengths = F.sequence(F.length("prefix"), F.least(F.length("low"), F.length("high")))
     common = F.array_max(F.filter(lengths, lambda k: F.left("low", k) == F.left("high", k)))
     node = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.left("low", common))
-    return spans.select("prefix", node.alias("node"), (F.col("low") == node).alias("is_word"), (F.col("low") != F.col("high")).alias("parts"))
+    return spans.select("prefix", node.alias("node"), (F.col("low") == node).alias("is_word"), (F.col("low") != F.col("high")).alias("parts"), "endings")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """``word`` and ``near`` for all pairs of distinct words that differ by one inserted, deleted or replaced letter."""
     spelt = words.select(F.explode(F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))).alias("spelt"))
     nodes = stored(trie(spelt), "spelling-trie")
-    edges = nodes.select(F.left("prefix", F.length("prefix") - 1).alias("at"), after(F.col("node"), F.length("prefix") - 1).alias("tail"),
-                         "node", "is_word", "parts")
-    rest, tail, edits = F.col("rest"), F.col("tail"), F.col("edits")
-    ahead, behind, n = after(rest, F.lit(1)), after(tail, F.lit(1)), F.length("tail")
-    leaves = (edits == 0) & (F.left(rest, F.lit(1)) != F.left(tail, F.lit(1)))
-    steps = [  # when a state can take an edge, how many letters of its word that takes, and the edits after it
-        (rest.startswith(tail), n, edits),
-        (leaves & (rest != "") & ahead.startswith(behind), n, F.lit(1)),
-        (leaves & rest.startswith(behind), n - 1, F.lit(1)),
-        (leaves & (rest != "") & ahead.startswith(tail), n + 1, F.lit(1)),
+    depth = F.length("prefix")
+    edges = nodes.select(F.left("prefix", depth - 1).alias("at"), F.right("prefix", F.lit(1)).alias("letter"), after(F.col("node"), depth).alias("unread"),
+                         "node", "is_word", "parts", "endings")
+    rest, edits, letter, unread = F.col("rest"), F.col("edits"), F.col("letter"), F.col("unread")
+    to_mark = [after(rest, F.lit(k)) for k in range(3)]
+
+    def leads(k: int) -> Column:
+        """Whether what is left of the word after ``k`` letters may follow the edge's first letter."""
+        return F.col("endings").bitwiseAND(F.col("marks")[k]) == F.col("marks")[k]
+
+    other = (edits == 0) & (F.left(rest, F.lit(1)) != letter)
+    steps = [  # when a state may take an edge, what its word then has in place of the edge's other letters, and the edits after it
+        ((F.left(rest, F.lit(1)) == letter) & ((edits == 0) | leads(1)), to_mark[1], edits),
+        (other & (rest != "") & leads(1), to_mark[1], F.lit(1)),
+        (other & leads(0), rest, F.lit(1)),
+        (other & (F.substring(rest, 2, 1) == letter) & leads(2), to_mark[2], F.lit(1)),
     ]
-    taken = F.array(*[F.when(can, F.struct(after(rest, letters).alias("rest"), e.alias("edits"))) for can, letters, e in steps])
+    taken = F.array(*[F.when(can & left.startswith(unread), F.struct(after(left, F.length(unread)).alias("rest"), e.alias("edits"))) for can, left, e in steps])
 
     start = nodes.where("parts").select(F.col("prefix"), "node", "is_word", "parts")
     middle = F.left("spelt", 1 + F.floor((F.length("spelt") - 1) / 2).cast("int"))
@@ -89,10 +104,10 @@ def neighbours(words: DataFrame) -> DataFrame:
     found = []
     while not level.isEmpty():
         found.append(level.where(F.col("is_word") & (F.length("rest") + edits == 1)).select("spelt", F.col("node").alias("near")))
-        frontier = level.where(F.col("parts") & ((edits == 0) | (rest != ""))).select("spelt", F.col("node").alias("at"), "rest", "edits")
+        frontier = level.where(F.col("parts") & ((edits == 0) | (rest != ""))).select("spelt", F.col("node").alias("at"), "rest", "edits", F.array(*map(mark, to_mark)).alias("marks"))
         level = stored(
             frontier.join(edges, "at").where(reduce(Column.__or__, [can for can, _, _ in steps]))
-            .select("spelt", "node", "is_word", "parts", F.explode(F.filter(taken, lambda t: t.isNotNull())).alias("step"))
+            .select("spelt", "node", "is_word", "parts", F.explode(taken).alias("step")).where(F.col("step").isNotNull())
             .select("spelt", "node", "step.rest", "step.edits", "is_word", "parts")
             .where(F.col("parts") | (F.length("rest") + edits == 1)), "spelling-level")
     pairs = reduce(DataFrame.unionAll, found) if found else level.select("spelt", F.col("node").alias("near"))
