@@ -3,7 +3,8 @@
 With ``spark-submit``, ship the package with ``--py-files`` and pass the same
 arguments. Jobs that write use ``--out`` (default: a fresh folder under
 ``spark.checkpoint.dir``); the others write their result as Parquet to
-``--out`` when it is given, else print a sample.
+``--out`` when it is given, else print a sample. ``clean_delivery`` takes a folder
+of raw CSV files and workbooks, and the path of the team lookup with ``--lookup``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from courtline.plans import cleaning, feeds, insights, refresh, reports, season,
 JOBS = {
     "clean_team_games": cleaning.clean_team_games_job,
     "clean_player_games": cleaning.clean_player_games_job,
+    "clean_delivery": cleaning.clean_delivery_job,
     "team_season_features": season.team_season_features_job,
     "team_season_features_by_side": season.team_season_features_by_side,
     "export_team_season_csv": season.export_team_season_csv,
@@ -54,11 +56,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", default=None)
+    parser.add_argument("--lookup", default=None, help="Parquet table of team names and codes, for clean_delivery")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"courtline-{args.job}").getOrCreate()
     job = JOBS[args.job]
-    writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.tables_dir, out_dir=args.out) if writes else job(spark, args.tables_dir)
+    takes = inspect.signature(job).parameters
+    writes = "out_dir" in takes
+    if "lookup_path" in takes and not args.lookup:
+        parser.error(f"{args.job} needs --lookup")
+    options = {"out_dir": args.out, "lookup_path": args.lookup}
+    result = job(spark, args.tables_dir, **{name: value for name, value in options.items() if name in takes})
     if args.out and not writes:
         result.write.mode("overwrite").parquet(args.out)
     else:

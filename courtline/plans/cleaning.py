@@ -17,10 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from courtline.functions.ids import derived_game_id, player_id
-from courtline.functions.names import normalize_columns
+from courtline.functions.names import normalize_columns, snake_case
 from courtline.functions.parsing import coerce_number, parse_game_date, season_label
 from courtline.functions.rates import per36_columns, shooting_columns
 from courtline.operators.dedup import keep_first
@@ -28,7 +27,7 @@ from courtline.operators.filters import exclude_non_league, fill_zero_minutes
 from courtline.operators.teams import TeamLookup, resolve_both_sides, resolve_team
 from courtline.session import new_run_dir
 from courtline.sources.deliveries import read_delivery
-from courtline.sources.feeds import TEAM_GAMES_SCHEMA, FeedTables
+from courtline.sources.feeds import TEAM_GAMES_SCHEMA, TEAM_LOOKUP_SCHEMA, FeedTables
 from courtline.sources.sinks import read_parquet, write_csv, write_parquet
 
 # Delivery order after renaming; rows equal in it are copies.
@@ -134,6 +133,9 @@ def finish_player_rows(kept: DataFrame, lookup: TeamLookup) -> DataFrame:
     df = exclude_non_league(kept)
     df = df.withColumn("season", season_label(F.col("game_date")))
     df = resolve_both_sides(df, lookup)
+    if "game_id" not in df.columns:
+        own = derived_game_id(F.col("game_date"), F.col("player_team_abbr"), F.col("opponent_team_abbr"))
+        df = df.select("person_id", own.alias("game_id"), *[c for c in df.columns if c != "person_id"])
     name = F.col("player_name") if "player_name" in df.columns else F.lit(None).cast("string")
     return df.withColumn("player_id", player_id(name))
 
@@ -150,12 +152,15 @@ def clean_player_rows(
 ) -> DataFrame:
     """The clean player table as a plan: one row per surviving (person id, game id).
 
-    ``columns`` restricts the raw columns carried through keep-first.
+    ``columns`` restricts the raw columns carried through keep-first. Repeats are
+    judged by the key columns that the feed has: without game ids, the first row
+    of each person stays, and its id is derived from the date and both team codes.
     """
     if columns is not None:
         raw = raw.select(*[c for c in raw.columns if c in columns])
-    kept = keep_first(stage_player_rows(raw), PLAYER_KEYS, CLEAN_ORDER)
-    return finish_player_rows(kept, lookup)
+    staged = stage_player_rows(raw)
+    keys = [k for k in PLAYER_KEYS if k in staged.columns]
+    return finish_player_rows(keep_first(staged, keys, CLEAN_ORDER), lookup)
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
@@ -223,19 +228,36 @@ def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def clean_delivery(spark: SparkSession, raw: DataFrame, lookup: TeamLookup, out_dir: str | None = None) -> DataFrame:
     """Clean delivered team rows and write the table as Parquet and as headered CSV; fails if it is empty."""
-    written, out = _built(spark, clean_team_rows(raw, lookup), "clean_team_games", ["game_id"], out_dir, "delivery")
+    clean = clean_team_rows(raw, lookup)
+    known = [snake_case(f.name) for f in TEAM_GAMES_SCHEMA]
+    extra = [snake_case(c) for c in raw.columns if snake_case(c) not in known]
+    clean = clean.select(*[c for c in clean.columns if c not in extra], *extra)
+    written, out = _built(spark, clean, "clean_team_games", ["game_id"], out_dir, "delivery")
     write_csv(written, f"{out}/csv/clean_team_games")
     return written
 
 
-def clean_delivered_files(spark: SparkSession, folder: str, lookup: TeamLookup, out_dir: str | None = None,
-                          schema: StructType = TEAM_GAMES_SCHEMA) -> DataFrame:
-    """Clean a folder of CSV files and workbooks; leave ``gameId`` out of the schema if the files have none."""
-    return clean_delivery(spark, read_delivery(spark, folder, schema), lookup, out_dir)
+def clean_delivered_files(spark: SparkSession, folder: str, lookup: TeamLookup, out_dir: str | None = None) -> DataFrame:
+    """Clean a folder of CSV files and workbooks, whose columns may differ, with or without game ids.
+
+    Columns that the team feed does not have follow the clean table's own.
+    """
+    raw = read_delivery(spark, folder, TEAM_GAMES_SCHEMA, optional=["gameId"])
+    return clean_delivery(spark, raw, lookup, out_dir)
+
+
+def clean_delivery_job(spark: SparkSession, tables_dir: str, lookup_path: str, out_dir: str | None = None) -> DataFrame:
+    """``clean_delivered_files`` with the team lookup read from a Parquet table."""
+    lookup = spark.read.schema(TEAM_LOOKUP_SCHEMA).parquet(lookup_path)
+    return clean_delivered_files(spark, tables_dir, TeamLookup.from_table(lookup), out_dir)
+
+
+def clean_player_delivery(spark: SparkSession, raw: DataFrame, lookup: TeamLookup, out_dir: str | None = None) -> DataFrame:
+    """Clean player rows, with or without game ids; writes Parquet partitioned by season and fails if it is empty."""
+    return _built(spark, clean_player_rows(raw, lookup), "clean_player_games", ["game_id", "person_id"], out_dir, "player feed")[0]
 
 
 def clean_player_games_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the player feed; writes Parquet partitioned by season and fails if it is empty."""
+    """Clean the player feed of a folder of tables and publish it."""
     t = FeedTables(spark, tables_dir)
-    clean = clean_player_rows(t.player_games, TeamLookup.from_table(t.team_lookup))
-    return _built(spark, clean, "clean_player_games", ["game_id", "person_id"], out_dir, "player feed")[0]
+    return clean_player_delivery(spark, t.player_games, TeamLookup.from_table(t.team_lookup), out_dir)

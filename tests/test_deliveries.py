@@ -1,10 +1,14 @@
 """A delivery gives the same rows as CSV and as workbooks, with and without game ids."""
 
+import csv
+import random
+
 import pytest
 from pyspark.sql import types as T
 
 from courtline.operators.teams import TeamLookup
 from courtline.plans.cleaning import EmptyCleanTable, clean_delivered_files, clean_team_rows
+from courtline.sources.csv_files import CsvFolder
 from courtline.sources.deliveries import read_delivery
 from courtline.sources.feeds import TEAM_GAMES_SCHEMA, FeedTables
 from courtline.sources.workbooks import date_text
@@ -33,10 +37,41 @@ def test_date_cells():
     assert date_text("99999999") == "99999999"
 
 
-def test_other_headers_are_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("gameId,teamName,gameDate,teamScore\n1,A,2023-07-16,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_delivery(spark, str(tmp_path), SMALL).collect()
+def test_columns_are_matched_by_header(spark, tmp_path):
+    # Made-up files: reordered, absent, extra, differently spelt and repeated columns.
+    (tmp_path / "a.csv").write_text("\ufeffteamScore, clockText,gameId\n1,240,7\n2,240:00,8,surplus\n\n3\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text('game_id,teamName,teamName\n9,"A\n,B",C\n')
+    (tmp_path / "c.csv").write_text("")
+    (tmp_path / "d.xlsx").write_bytes(tiny_workbook(["teamName", "clock_text"], [["D", "12.5"]]))
+    got = read_delivery(spark, str(tmp_path), SMALL)
+    assert got.columns == [*SMALL.names, "clock_text"]
+    assert {tuple(r) for r in got.collect()} == {
+        (7, None, None, 1.0, 240.0), (8, None, None, 2.0, None), (None, None, None, 3.0, None), (9, None, "A\n,B", None, None), (None, None, "D", None, 12.5)}
+    assert "gameDate" not in read_delivery(spark, str(tmp_path), SMALL, optional=["gameDate", "gameId"]).columns
+
+
+@pytest.mark.parametrize("size", [150, 2000])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, size):
+    rng = random.Random(size)
+    texts = ["", "x", 'say "hi"', "two\nlines", '"\n"\n""', "a,b", "\r\n", "é" * 30, "\n" * 50]
+    rows = [[str(k), rng.choice(texts), rng.choice(texts)] for k in range(100)]
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=rng.choice(["\n", "\r\n"])).writerows([["k", "one", "two"], *rows])
+    with open(tmp_path / "b.csv", "w", newline="", encoding="utf-8") as file:
+        file.write('k,two\n900,"never closed\n')
+    options = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        found = CsvFolder(spark, str(tmp_path))
+        assert found.names == ["k", "one", "two"]
+        got = found.rows().orderBy("_path", "_row").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+    assert [list(r)[2:] for r in got if r["_path"].endswith("a.csv")] == rows
+    assert [list(r)[2:] for r in got if r["_path"].endswith("b.csv")] == [["900", None, "never closed\n"]]
 
 
 def test_files_are_cleaned_like_the_table(spark, sf001, tmp_path):
