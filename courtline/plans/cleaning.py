@@ -26,8 +26,10 @@ from courtline.operators.dedup import keep_first
 from courtline.operators.filters import exclude_non_league, fill_zero_minutes
 from courtline.operators.teams import TeamLookup, resolve_both_sides, resolve_team
 from courtline.session import new_run_dir
+from courtline.sources.buckets import Build, last_build, next_build
 from courtline.sources.deliveries import read_delivery
 from courtline.sources.feeds import TEAM_GAMES_SCHEMA, TEAM_LOOKUP_SCHEMA, FeedTables
+from courtline.sources.manifest import manifest_of
 from courtline.sources.sinks import read_parquet, write_csv, write_parquet
 
 # Delivery order after renaming; rows equal in it are copies.
@@ -189,25 +191,17 @@ def clean_player_table(
     return clean_player_rows(t.player_games, TeamLookup.from_table(t.team_lookup), columns=columns)
 
 
-def _manifest(listing: DataFrame, feed: str) -> DataFrame:
-    return listing.where(F.col("feed") == feed).select(
-        "path", "sizeBytes", "modifiedAt",
-        F.current_timestamp().cast("timestamp_ntz").alias("builtAt"))
+def _built(spark: SparkSession, clean: DataFrame, name: str, cluster_by: list[str], out_dir: str | None, what: str) -> tuple[DataFrame, Build]:
+    """Write a clean table by season into a new build of ``out_dir`` and return it with the build, which the caller publishes.
 
-
-def _built(spark: SparkSession, clean: DataFrame, name: str, cluster_by: list[str], out_dir: str | None, what: str) -> tuple[DataFrame, str]:
-    """Write a clean table by season and return it with its folder.
-
-    It is built in a fresh folder and checked for rows there; only then is a
-    table in ``out_dir`` replaced, so a failed build leaves the last one in use.
+    The build in use stays as it is until then, so a run that fails or is stopped leaves it whole.
     """
-    fresh = new_run_dir(spark, name)
-    write_parquet(clean, f"{fresh}/{name}", partition_by=["season"], cluster_by=cluster_by)
-    written = require_rows(read_parquet(spark, f"{fresh}/{name}", like=clean), what)
-    if out_dir is None:
-        return written, fresh
-    write_parquet(written, f"{out_dir}/{name}", partition_by=["season"], cluster_by=cluster_by)
-    return read_parquet(spark, f"{out_dir}/{name}", like=clean), out_dir
+    root = out_dir or new_run_dir(spark, name)
+    build = next_build(spark, root, last_build(spark, root) if out_dir else None)
+    folder = f"{build.folder}/{name}"
+    write_parquet(clean, folder, partition_by=["season"], cluster_by=cluster_by)
+    build.places[name] = {0: folder}
+    return require_rows(read_parquet(spark, folder, like=clean), what), build
 
 
 def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,14 +209,15 @@ def clean_team_games_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     Writes the clean table as Parquet partitioned by season, fails if it is
     empty, writes a headered CSV copy from the Parquet table (so cleaning
-    runs once) and records the manifest of source files last, so a failed
-    build never looks current. Returns the written table.
+    runs once) and the manifest of source files. All come into use together:
+    ``published_table`` reads them. Returns the written table.
     """
     t = FeedTables(spark, tables_dir)
     clean = clean_team_rows(t.team_games, TeamLookup.from_table(t.team_lookup))
-    written, out = _built(spark, clean, "clean_team_games", ["game_id"], out_dir, "team feed")
-    write_csv(written, f"{out}/csv/clean_team_games")
-    write_parquet(_manifest(t.source_files, "team-box"), f"{out}/manifest")
+    written, build = _built(spark, clean, "clean_team_games", ["game_id"], out_dir, "team feed")
+    write_csv(written, f"{build.folder}/csv/clean_team_games")
+    build.write_whole("manifest", manifest_of(t.source_files.where(F.col("feed") == "team-box")))
+    build.publish()
     return written
 
 
@@ -232,8 +227,9 @@ def clean_delivery(spark: SparkSession, raw: DataFrame, lookup: TeamLookup, out_
     known = [snake_case(f.name) for f in TEAM_GAMES_SCHEMA]
     extra = [snake_case(c) for c in raw.columns if snake_case(c) not in known]
     clean = clean.select(*[c for c in clean.columns if c not in extra], *extra)
-    written, out = _built(spark, clean, "clean_team_games", ["game_id"], out_dir, "delivery")
-    write_csv(written, f"{out}/csv/clean_team_games")
+    written, build = _built(spark, clean, "clean_team_games", ["game_id"], out_dir, "delivery")
+    write_csv(written, f"{build.folder}/csv/clean_team_games")
+    build.publish()
     return written
 
 
@@ -254,7 +250,9 @@ def clean_delivery_job(spark: SparkSession, tables_dir: str, lookup_path: str, o
 
 def clean_player_delivery(spark: SparkSession, raw: DataFrame, lookup: TeamLookup, out_dir: str | None = None) -> DataFrame:
     """Clean player rows, with or without game ids; writes Parquet partitioned by season and fails if it is empty."""
-    return _built(spark, clean_player_rows(raw, lookup), "clean_player_games", ["game_id", "person_id"], out_dir, "player feed")[0]
+    written, build = _built(spark, clean_player_rows(raw, lookup), "clean_player_games", ["game_id", "person_id"], out_dir, "player feed")
+    build.publish()
+    return written
 
 
 def clean_player_games_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

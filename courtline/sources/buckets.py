@@ -76,6 +76,11 @@ def last_build(spark: SparkSession, root: str) -> Build | None:
     return Build(spark, root, last.number, last.folder, places)
 
 
+def published_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the build in use."""
+    return spark.read.parquet(*last_build(spark, root).places[table].values())
+
+
 def next_build(spark: SparkSession, root: str, last: Build | None) -> Build:
     """A build that starts with the tables of the last one."""
     places = {table: dict(own) for table, own in last.places.items()} if last else {}

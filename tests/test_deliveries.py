@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 from courtline.__main__ import main
 from courtline.operators.teams import TeamLookup
 from courtline.plans.cleaning import EmptyCleanTable, clean_delivered_files, clean_team_rows
+from courtline.sources.buckets import published_table
 from courtline.sources.csv_files import CsvFolder
 from courtline.sources.deliveries import read_delivery
 from courtline.sources.feeds import TEAM_GAMES_SCHEMA, FeedTables
-from courtline.sources.sinks import read_parquet
 from courtline.sources.workbooks import date_text
 from workbook import tiny_workbook
 
@@ -84,10 +84,12 @@ def test_files_are_cleaned_like_the_table(spark, sf001, tmp_path):
         "ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(folder)
     main(["clean_delivery", folder, "--lookup", f"{sf001}/team_lookup.parquet", "--out", str(tmp_path / "out")])
     want = clean_team_rows(tables.team_games, lookup)
-    got = read_parquet(spark, str(tmp_path / "out/clean_team_games"), like=want)
-    assert set(spark.read.parquet(str(tmp_path / "out/clean_team_games")).columns) == set(want.columns)
+    got = published_table(spark, str(tmp_path / "out"), "clean_team_games")
+    assert set(got.columns) == set(want.columns)
+    got = got.select(*want.columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    assert spark.read.option("header", True).csv(str(tmp_path / "out/csv/clean_team_games")).columns == want.columns
+    (copy,) = (tmp_path / "out").glob("build-*/csv/clean_team_games")
+    assert spark.read.option("header", True).csv(str(copy)).columns == want.columns
     with pytest.raises(EmptyCleanTable):
         (tmp_path / "none").mkdir()
         clean_delivered_files(spark, str(tmp_path / "none"), lookup)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtline.operators.teams import TeamLookup
 from courtline.plans.cleaning import clean_team_rows
 from courtline.sources.feeds import TEAM_GAMES_SCHEMA, FeedTables
+from courtline.sources.buckets import published_table
 from courtline.sources.manifest import classify_files
 from courtline.sources.workbooks import read_workbook_folder, sheet_rows
 from workbook import tiny_workbook
@@ -198,5 +199,5 @@ def test_failed_build_leaves_the_last_table(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
     with pytest.raises(EmptyCleanTable):
         clean_team_games_job(spark, empty, out)
-    assert spark.read.parquet(f"{out}/clean_team_games").count() == rows > 0
-    assert spark.read.parquet(f"{out}/manifest").count() > 0
+    assert published_table(spark, out, "clean_team_games").count() == rows > 0
+    assert published_table(spark, out, "manifest").count() > 0
