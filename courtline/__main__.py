@@ -24,6 +24,7 @@ JOBS = {
     "team_season_features_by_side": season.team_season_features_by_side,
     "export_team_season_csv": season.export_team_season_csv,
     "cluster_team_styles": styles.cluster_team_styles,
+    "label_new_season_styles": styles.label_new_season_styles,
     "select_k": styles.select_k,
     "style_labels": styles.style_labels_report,
     "insights_report": insights.insights_report,

@@ -38,6 +38,7 @@ KEYS = ("season", "team")
 SEED = 42
 STARTS = 10
 MAX_ITER = 300
+ROUNDS_OF_STARTS = 3
 K_RANGE = (3, 6)
 # Points scored per broadcast chunk in the silhouette, and rows of the distance matrix that a task holds at once.
 SILHOUETTE_CHUNK_ROWS = 20_000
@@ -128,28 +129,38 @@ def fit_kmeans_grid(
     max_iter: int = MAX_ITER,
     parallelism: int = 8,
 ) -> dict[int, KMeansFit]:
-    """Best of ``starts`` seeded fits for each k, lowest inertia winning.
+    """Best of ``starts`` seeded fits for each k: the lowest inertia among those that use all k labels.
+
+    If none does, further starts follow. Rows with fewer than k distinct vectors
+    cannot use k labels; then the lowest inertia wins alone.
 
     Fits are independent Spark jobs, so they are submitted from a thread
     pool and share the cluster instead of running one after another.
     ``vectors`` should be checkpointed or cached by the caller.
     """
-    jobs = [(k, seed + i) for k in ks for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        fits = list(pool.map(lambda ks_: _fit_one(vectors, ks_[0], ks_[1], max_iter), jobs))
     best: dict[int, KMeansFit] = {}
-    for f in fits:
-        if f.k not in best or f.cost < best[f.k].cost:
-            best[f.k] = f
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for attempt in range(ROUNDS_OF_STARTS):
+            left = [k for k in ks if k not in best or not uses_every_label(best[k])]
+            jobs = [(k, seed + attempt * starts + i) for k in left for i in range(starts)]
+            found = sorted(pool.map(lambda job: _fit_one(vectors, *job, max_iter), jobs), key=lambda f: f.cost)
+            for k in left:
+                own = [f for f in found if f.k == k]
+                best[k] = next(filter(uses_every_label, own), best.get(k, own[0]))
     return best
 
 
+def uses_every_label(fit: KMeansFit) -> bool:
+    sizes = fit.model.summary.clusterSizes
+    return len(sizes) == fit.k and all(sizes)
+
+
 def assign(vectors: DataFrame, fit: KMeansFit) -> DataFrame:
     """``season, team, z, cluster`` for one fit."""
     return fit.model.transform(vectors).select(*KEYS, "z", F.col("cluster").cast("int"))
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
+def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
 
 
@@ -172,7 +183,7 @@ def cluster_distances(assigned: DataFrame) -> DataFrame:
     """
     means = cluster_means(assigned)
     return assigned.join(F.broadcast(means), "cluster").select(
-        *KEYS, "cluster", _sq_dist(F.col("z"), F.col("mean")).alias("distance_sq")
+        *KEYS, "cluster", squared_distance(F.col("z"), F.col("mean")).alias("distance_sq")
     )
 
 

@@ -18,7 +18,9 @@ from courtline.operators.dedup import keep_first_counted
 from courtline.operators.filters import IDLE_FILL_COLUMNS, exclude_non_league, fill_zero_minutes
 from courtline.operators.quality import input_contract, verify_advanced_stats
 from courtline.operators.teams import UNKNOWN, TeamLookup, resolve_both_sides, resolve_team
-from courtline.plans.cleaning import CLEAN_ORDER, clean_team_table, stage_team_rows
+from courtline.plans.cleaning import CLEAN_ORDER, clean_team_games_job, clean_team_table, stage_team_rows
+from courtline.session import new_run_dir
+from courtline.sources.buckets import published_table
 from courtline.sources.feeds import FeedTables
 
 
@@ -152,8 +154,12 @@ def unknown_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def verify_advanced_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return verify_advanced_stats(clean_team_table(spark, tables_dir))
+def verify_advanced_stats_report(spark: SparkSession, tables_dir: str, published_dir: str | None = None) -> DataFrame:
+    """Audit the clean table stored in ``published_dir``; without it, one that is built and stored first."""
+    if published_dir is None:
+        published_dir = new_run_dir(spark, "audited")
+        clean_team_games_job(spark, tables_dir, published_dir)
+    return verify_advanced_stats(published_table(spark, published_dir, "clean_team_games"))
 
 
 def input_contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:

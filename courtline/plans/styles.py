@@ -3,47 +3,94 @@ assign clusters, project on principal components and name each style."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtline.operators import clustering as C
 from courtline.operators.features import feature_columns
 from courtline.operators.styles import attach_styles, cluster_z_profile, style_labels
 from courtline.plans.season import season_features
-from courtline.session import materialize, new_run_dir
+from courtline.session import materialize, new_run_dir, shared_root
+from courtline.sources.buckets import Build, last_build, next_build
+from courtline.sources.manifest import content_digest
 from courtline.sources.sinks import ensure_database, publish_table, write_csv
 
 
-class TooFewTeamSeasons(ValueError):
-    """Clustering needs at least one row more than clusters."""
-
-
 SCORES = "k int, silhouette double, inertia double, selected boolean"
+ASSIGNMENTS = "season string, team string, z array<double>, cluster int"
+PROFILE = "cluster int, feature string, mean_z double"
+CENTRES = "cluster int, mean array<double>"
+SCALE = "place int, feature string, mean double, std double"
+LOADINGS = "place int, loadings array<double>"
+
+# Part of the fingerprint of stored models; raise it when learning changes, so that they are learnt anew.
+MODEL_VERSION = 1
 
 
 @dataclass
 class StyleModel:
-    """Everything the clustering job learns; all frames are small (one row per team-season or less)."""
+    """Features and what was learnt from them, read from a stored build; all tables are small (one row per team-season or less)."""
 
     features: DataFrame
-    vectors: DataFrame
-    fits: dict[int, C.KMeansFit]
-    scores: DataFrame  # k, silhouette, inertia, selected
-    best_k: int
-    assignments: DataFrame  # season, team, z, cluster
-    labels: DataFrame = field(default=None)
-    profile: DataFrame = field(default=None)
-    loadings: np.ndarray | None = field(default=None)
+    build: Build
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.build.read(table, StructType.fromDDL(schema))
+
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return self._read("assignments", ASSIGNMENTS)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """k, silhouette, inertia, selected; empty with too few team-seasons to cluster."""
+        return self._read("scores", SCORES)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return self._read("profile", PROFILE)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return style_labels(self.profile)
+
+    @cached_property
+    def best_k(self) -> int | None:
+        best = self.scores.where("selected").first()
+        return best.k if best else None
+
+    @cached_property
+    def loadings(self) -> np.ndarray:
+        return np.array([r.loadings for r in self._read("loadings", LOADINGS).orderBy("place").collect()])
 
     def attached(self) -> DataFrame:
         return attach_styles(self.features, self.assignments, self.labels)
 
+    def place(self, features: DataFrame) -> DataFrame:
+        """``season, team, cluster, distance`` of any team-seasons: the nearest centre on the scale learnt; nothing is learnt.
+
+        A null value, and one of a feature that was constant, lies at the mean.
+        """
+        scale = self._read("scale", SCALE).orderBy("place").collect()
+        z = F.array(*[F.coalesce((F.col(r.feature).cast("double") - r.mean) / r.std, F.lit(0.0)) if r.std else F.lit(0.0) for r in scale])
+        centres = self._read("centres", CENTRES).collect()
+        if not centres:
+            return features.select("season", "team", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
+        nearest = F.array_min(F.array(*[
+            F.struct(F.sqrt(C.squared_distance(F.col("z"), F.array(*map(F.lit, r.mean)))).alias("distance"), F.lit(r.cluster).alias("cluster"))
+            for r in centres]))
+        return features.select("season", "team", z.alias("z")).select("season", "team", nearest.alias("n")).select(
+            "season", "team", "n.cluster", "n.distance")
+
 
 # Rows per partition of the standardised vectors: every k-means iteration is a
 # job over them, so a small table in many partitions only adds task overhead.
@@ -57,43 +104,59 @@ def style_vectors(features: DataFrame) -> DataFrame:
     return materialize(vectors.repartition(parts, "season", "team").sortWithinPartitions("season", "team"))
 
 
+def _learn(build: Build, feats: DataFrame, ks: list[int], seed: int, starts: int) -> None:
+    """Fit k-means for each k and write the best, with its scores, profile, scale and principal components."""
+    spark, columns = feats.sparkSession, feature_columns(feats)
+    if not ks:
+        for table, schema in (("assignments", ASSIGNMENTS), ("scores", SCORES), ("profile", PROFILE),
+                              ("centres", CENTRES), ("scale", SCALE), ("loadings", LOADINGS)):
+            build.write_whole(table, spark.createDataFrame([], schema))
+        return
+    vectors = style_vectors(feats)
+    with ThreadPoolExecutor(max_workers=1) as side:
+        pca = side.submit(C.pca_loadings, vectors)
+        fits = C.fit_kmeans_grid(vectors, ks, seed=seed, starts=starts)
+        loadings = pca.result()
+    assigned = {k: C.assign(vectors, fits[k]) for k in ks}
+    points = materialize(C.labeled_points([assigned[k] for k in ks]))
+    sil = {int(r["labeling"]): r["silhouette"] for r in C.silhouettes(points, len(ks)).collect()}
+    rows = [(k, sil.get(i), fits[k].cost) for i, k in enumerate(ks)]
+    best = max(rows, key=lambda r: (r[1] if r[1] is not None else -np.inf, -r[0]))[0]
+    build.write_whole("scores", spark.createDataFrame([(*row, row[0] == best) for row in rows], SCORES))
+    build.write_whole("assignments", assigned[best])
+    assignments = build.read("assignments", StructType.fromDDL(ASSIGNMENTS))
+    build.write_whole("centres", C.cluster_means(assignments))
+    build.write_whole("profile", cluster_z_profile(feats.join(assignments.drop("z"), ["season", "team"])))
+    stats = C.FeatureStats.fit(feats, columns)
+    build.write_whole("scale", spark.createDataFrame(
+        [(i, c, stats.mean[c], None if stats.constant[c] else stats.std[c]) for i, c in enumerate(columns)], SCALE))
+    build.write_whole("loadings", spark.createDataFrame([(i, row) for i, row in enumerate(loadings.tolist())], LOADINGS))
+
+
 def fit_styles(
     features: DataFrame,
     k_range: Sequence[int] = C.K_RANGE,
     seed: int = C.SEED,
     starts: int = C.STARTS,
-    with_pca: bool = False,
+    models_dir: str | None = None,
 ) -> StyleModel:
     """Fit k-means for each k in the inclusive range; the best silhouette wins, smaller k on ties.
 
-    With ``with_pca`` the two principal components are fitted at the same
-    time as the k-means starts.
+    Models are stored in ``models_dir`` (by default in the shared folder) under a
+    fingerprint of the features and settings, and learnt again only if those have
+    changed. With too few rows for every k there are no clusters, and rows have none.
     """
     feats = materialize(features)
-    n = feats.count()
-    vectors = style_vectors(feats)
+    spark, n = feats.sparkSession, feats.count()
     ks = [k for k in range(k_range[0], k_range[1] + 1) if 2 <= k <= n - 1]
-    if not ks:
-        raise TooFewTeamSeasons(f"no k in {k_range} fits {n} team-seasons")
-    with ThreadPoolExecutor(max_workers=1) as side:
-        pca = side.submit(C.pca_loadings, vectors) if with_pca else None
-        fits = C.fit_kmeans_grid(vectors, ks, seed=seed, starts=starts)
-        loadings = pca.result() if pca else None
-    assigned = {k: C.assign(vectors, fits[k]) for k in ks}
-    points = materialize(C.labeled_points([assigned[k] for k in ks]))
-    sil = {int(r["labeling"]): r["silhouette"] for r in C.silhouettes(points, len(ks)).collect()}
-    rows = [(k, sil.get(i), fits[k].cost) for i, k in enumerate(ks)]
-    best = max(rows, key=lambda r: (r[1] if r[1] is not None else -np.inf, -r[0]))[0]
-    scores = feats.sparkSession.createDataFrame(
-        [(k, s, inertia, k == best) for k, s, inertia in rows],
-        SCORES,
-    )
-    assignments = materialize(assigned[best])
-    model = StyleModel(feats, vectors, fits, scores, best, assignments, loadings=loadings)
-    with_cluster = feats.join(assignments.select("season", "team", "cluster"), ["season", "team"])
-    model.profile = materialize(cluster_z_profile(with_cluster))
-    model.labels = style_labels(model.profile)
-    return model
+    settings = f"{MODEL_VERSION} {feats.dtypes} {ks} {seed} {starts} {content_digest(feats)}"
+    root = f"{models_dir or shared_root(spark) + '/courtline-models'}/{hashlib.sha256(settings.encode()).hexdigest()[:32]}"
+    build = last_build(spark, root)
+    if build is None:
+        build = next_build(spark, root, None)
+        _learn(build, feats, ks, seed, starts)
+        build.publish()
+    return StyleModel(feats, build)
 
 
 def team_styles(spark: SparkSession, tables_dir: str, **kw) -> StyleModel:
@@ -123,10 +186,7 @@ def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette and inertia of every k that the number of team-seasons allows, possibly none."""
-    try:
-        return team_styles(spark, tables_dir).scores
-    except TooFewTeamSeasons:
-        return spark.createDataFrame([], SCORES)
+    return team_styles(spark, tables_dir).scores
 
 
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +223,8 @@ def cluster_team_styles(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ``season, team, cluster, pc1, pc2``.
     """
     out = out_dir or new_run_dir(spark, "cluster_team_styles")
-    m = team_styles(spark, tables_dir, with_pca=True)
-    pcs = C.project(m.vectors, m.loadings)
+    m = team_styles(spark, tables_dir)
+    pcs = C.project(m.assignments, m.loadings)
     result = m.assignments.select("season", "team", "cluster").join(pcs, ["season", "team"])
     clusters = m.features.join(result, ["season", "team"])
     ensure_database(spark, f"{out}/catalog")
@@ -174,3 +234,19 @@ def cluster_team_styles(spark: SparkSession, tables_dir: str, out_dir: str | Non
     write_csv(m.labels, f"{out}/csv/cluster_style_labels")
     write_csv(m.scores, f"{out}/csv/k_selection")
     return published.select("season", "team", "cluster", "pc1", "pc2")
+
+
+FIRST_NEW_SEASON = "2015-2016"
+
+
+def label_new_season_styles(spark: SparkSession, tables_dir: str, first_new_season: str = FIRST_NEW_SEASON,
+                            models_dir: str | None = None) -> DataFrame:
+    """Place every team-season in the playing styles learnt from the seasons before ``first_new_season``.
+
+    Later seasons never change what was learnt, and so no other row either.
+    """
+    features = materialize(season_features(spark, tables_dir))
+    is_new = F.col("season") >= first_new_season
+    model = fit_styles(features.where(~is_new), models_dir=models_dir)
+    return model.place(features).join(F.broadcast(model.labels), "cluster", "left").select(
+        "season", "team", is_new.alias("is_new"), "cluster", "style_name", "distance")

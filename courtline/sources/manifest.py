@@ -54,3 +54,9 @@ def manifest_of(listing: DataFrame) -> DataFrame:
     """A new manifest recording the listing as seen now."""
     return listing.select("path", "sizeBytes", "modifiedAt",
                           F.current_timestamp().cast("timestamp_ntz").alias("builtAt"))
+
+
+def content_digest(table: DataFrame) -> str:
+    """Text that changes with any row of a table, whatever the order of rows and columns."""
+    row = F.xxhash64(*sorted(table.columns))
+    return ":".join(map(str, table.agg(F.count("*"), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from courtline.operators import clustering as C
@@ -97,15 +98,15 @@ def _invented_seasons(spark, count):
     return spark.createDataFrame(rows, ["season", "team", *FEATURES])
 
 
-def test_styles_do_not_depend_on_row_order(spark):
+def test_styles_do_not_depend_on_row_order(spark, tmp_path):
     from courtline.plans.styles import fit_styles
 
     feats = _invented_seasons(spark, 12)
     found = []
-    for rows in (feats, feats.orderBy("season", ascending=False).repartition(5)):
-        model = fit_styles(rows, k_range=(2, 3), with_pca=True)
+    for k, rows in enumerate((feats, feats.orderBy("season", ascending=False).repartition(5))):
+        model = fit_styles(rows, k_range=(2, 3), models_dir=f"{tmp_path}/{k}")
         assert model.scores.where("selected").select("k").collect() == [(2,)]
-        assert C.project(model.vectors, model.loadings).count() == 12
+        assert C.project(model.assignments, model.loadings).count() == 12
         found.append({r["season"]: r["cluster"] for r in model.assignments.collect()})
     assert found[0] == found[1] and len({found[0][f"S{i}"] for i in range(0, 12, 2)}) == 1
 
@@ -125,3 +126,13 @@ def test_silhouette_with_a_singleton_cluster(spark):
     s = C.silhouettes(pts, 1).first()["silhouette"]
     # a: own 1, other 10; b: own 1, other 9; c: alone.
     assert s == pytest.approx(((10 - 1) / 10 + (9 - 1) / 9 + 0.0) / 3, abs=1e-12)
+
+
+def test_every_label_is_used_if_rows_allow_it(spark):
+    # Many equal rows and few others: a start that picks equal rows leaves labels without rows.
+    points = [[0.0, 0.0]] * 60 + [[5.0, 0.0], [0.0, 5.0], [5.0, 5.0]]
+    rows = spark.createDataFrame([(f"S{i}", "T", p) for i, p in enumerate(points)], "season string, team string, z array<double>")
+    vectors = rows.withColumn("features", array_to_vector("z")).cache()
+    fits = C.fit_kmeans_grid(vectors, [4, 5], starts=2)
+    assert C.assign(vectors, fits[4]).select("cluster").distinct().count() == 4 and fits[4].cost == 0
+    assert fits[5].cost == 0, "four distinct rows cannot use five labels"
