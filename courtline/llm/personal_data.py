@@ -16,8 +16,10 @@ chain's and the ties' are how often two linked strings have equal labels.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,10 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 MENTION = re.compile(r"[0-9@][A-Za-z0-9._%+@-]*")
+# Digits that gaps of up to three signs group, and what must not stand before and after a known number.
+GROUPED_DIGITS = re.compile(r"[0-9](?:[\x20().-]{0,3}[0-9]){6,}")
+BEFORE_NUMBER = LOCAL_PART | {"@"}
+AFTER_NUMBER = re.compile(r"[A-Za-z0-9_@%]|[.-][A-Za-z0-9]")
 WORD = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9])?")
 # Name parts that stand for an office and are common words in a text.
 OFFICES = frozenset("""abuse accounts admin administrator billing careers contact customer editor enquiries feedback hello
@@ -72,7 +78,7 @@ def passes_luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Leftmost matches of each pattern that do not overlap others of their kind."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m.groups())]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if len(digits) <= 19 and passes_luhn(digits):
@@ -95,21 +101,35 @@ def _shape(value: str) -> int:
     return digits * 8 + 4 * any(c.isalpha() for c in value) + 2 * ("@" in value) + any(c in "-. ()" for c in value)
 
 
-def _number_again(digits: str) -> re.Pattern:
-    """Finds a number by its last digits, with any more of it that stands before them, however it is grouped."""
-    gap = r"[\x20().-]{0,3}"
-    before = ""
-    for digit in digits[:-TIE_DIGITS]:
-        before = f"(?:{before}{digit}{gap})?"
-    return re.compile(rf"(?<![A-Za-z0-9_@%.+-])[+(]{{0,2}}{before}{gap.join(digits[-TIE_DIGITS:])}(?![A-Za-z0-9_@%]|[.-][A-Za-z0-9])")
+def _numbers_again(text: str, numbers: set[str]) -> Iterator[tuple[int, int]]:
+    """Where known numbers stand by their last digits, with any more of them that stands before, however they are grouped.
+
+    The text is read once, however many numbers there are.
+    """
+    by_end: dict[str, list[str]] = defaultdict(list)
+    for number in sorted(numbers):
+        by_end[number[-TIE_DIGITS:]].append(number)
+    for m in GROUPED_DIGITS.finditer(text) if numbers else ():
+        places = [m.start() + i for i, c in enumerate(m[0]) if c.isdecimal()]
+        digits = "".join(text[i] for i in places)
+        for k in range(len(digits) - TIE_DIGITS + 1):
+            last = places[k + TIE_DIGITS - 1] + 1
+            for number in by_end.get(digits[k:k + TIE_DIGITS], ()):
+                if AFTER_NUMBER.match(text, last):
+                    break
+                more = len(os.path.commonprefix([digits[:k][::-1], number[:-TIE_DIGITS][::-1]]))
+                starts = (places[j] for j in range(k - more, k + 1))
+                start = next((s - signs for s in starts for signs in (2, 1, 0)
+                              if s >= signs and not text[s - signs:s].strip("+(") and (s == signs or text[s - signs - 1] not in BEFORE_NUMBER)), None)
+                if start is not None:
+                    yield start, last
 
 
 def repeats(text: str, base: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     """Where numbers and name parts of addresses that a pattern found stand again, outside the matches and each other."""
     numbers = {"".join(DIGITS.findall(text[s:e])) for kind, s, e in base if kind in ("card", "phone")}
     names = {text[s:e].partition("@")[0].lower().strip(".-_+%") for kind, s, e in base if kind == "email"} - OFFICES
-    found = [m.span() for number in numbers for m in _number_again(number).finditer(text)]
-    found = [(s + (text[s] == "(" and ")" not in text[s:e]), e) for s, e in found]
+    found = [(s + (text[s] == "(" and ")" not in text[s:e]), e) for s, e in _numbers_again(text, numbers)]
     if names := {name for name in names if len(name) >= TIE_LETTERS}:
         found += [m.span() for m in WORD.finditer(text) if m[0].lower() in names]
     own, end, taken, k = [], 0, sorted((s, e) for _, s, e in base), 0
@@ -226,7 +246,7 @@ def scan(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
 
     def extend(doc, base, nodes):
         spans = [(s["kind"], s["start"], s["end"]) for s in base]
-        if spans and len(nodes) > len(spans):
+        if spans and len(nodes) > len(spans):  # without a known label there is nothing to carry along the ties
             chances = label_probabilities(nodes, *weights)
             for m, chance in zip(nodes, chances):
                 if m["label"] == 0 and chance[0] < 1 - MIN_PROBABILITY:

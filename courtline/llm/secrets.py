@@ -3,13 +3,15 @@
 Patterns catch assignments, access keys and long hexadecimal strings. What
 they miss is judged by novelty: a string that stands near a sensitive word is
 compressed with zstandard, primed with common identifiers and with the text
-around it. Words, names and repeated values cost a few bytes then; a random
-key costs nearly its full length and is reported as ``novel``.
+around it. Words, and names that repeat, cost a few bytes then; a random key costs
+nearly its full length, as copies of itself are left out, and is reported as ``novel``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
+from collections.abc import Iterable
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# Words joined as identifiers are, with digits only at the end.
+NAME = re.compile(r"(?:[A-Z]?[a-z]|[_-])++[0-9]*")
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|credential|private|bearer|login|signature", re.IGNORECASE)
 SENSITIVE_CHARS = 64
 SURROUNDING_CHARS = 1024
@@ -62,18 +66,33 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def marginal_bytes(candidate: str, before: str, after: str) -> int:
     """Compressed bytes that a string adds to identifiers and the text around it."""
+    if not NAME.fullmatch(candidate):
+        before, after = before.replace(candidate, ""), after.replace(candidate, "")
     primer = " ".join(IDENTIFIERS.split()) + after + before
     known = zstandard.ZstdCompressionDict(primer.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_checksum=False)
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Stretches covered by spans, in order, without overlaps."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def novel_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Incompressible strings near a sensitive word, outside the spans found already."""
-    found = []
+    found, taken = [], deque(merged((s, e) for _, s, e in known))
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if any(s < end and start < e for _, s, e in known):
+        while taken and taken[0][1] <= start:
+            taken.popleft()
+        if taken and taken[0][0] < end:
             continue
         if not (SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start) or SENSITIVE.search(text, end, end + SENSITIVE_CHARS)):
             continue

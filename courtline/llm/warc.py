@@ -18,7 +18,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.files import new_file, open_file, spread
@@ -119,25 +119,30 @@ def read_record(path: str, frame: int, offset: int) -> tuple[dict[str, str], byt
         return parse_record(read_frame(bundle, *seek_table(bundle)[frame]), offset)[:2]
 
 
+def _digest() -> Column:
+    return F.sha1(F.coalesce("html", F.lit("")))
+
+
 def first_copies(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of every page whose contents an earlier page (by id) has.
+    """``page_id``, ``digest`` and ``refers_to`` of all contents of a page that an earlier page (by id) has.
 
     Only digests are shuffled, and each group of copies is reduced to its first
     page before; a null page counts as empty.
     """
-    marks = stored(pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest")), "page-digests")
+    marks = stored(pages.select("page_id", _digest().alias("digest")), "page-digests")
     first = marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return marks.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return marks.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_bundles(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """Archive ``page_id, url, html`` rows; returns the index, which is stored and names only finished bundles.
 
-    Repeated rows are archived each. Other columns are not read.
+    Repeated rows are archived each, and so are different contents under one ``page_id``. Other columns are not read.
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     copies = stored(first_copies(pages), "page-revisits")
-    rows = pages.select("page_id", "url", "html").join(copies, "page_id", "left")
+    rows = pages.select("page_id", "url", "html", _digest().alias("digest")).join(copies, ["page_id", "digest"], "left").select(
+        "page_id", "url", "html", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None

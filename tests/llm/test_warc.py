@@ -38,6 +38,13 @@ def test_round_trip_random_access_and_plain_decompression(spark, tmp_path, monke
         assert whole.startswith(b"WARC/1.1\r\n") and whole.endswith(b"\r\n\r\n")
 
 
+def test_different_contents_under_one_id_are_all_kept(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "same"), (5, "u", "same"), (5, "u", "own")], "page_id long, url string, html string")
+    back = warc.read_bundles(warc.write_bundles(pages, str(tmp_path))).collect()
+    assert {(r.page_id, r.record_type, r.refers_to, bytes(r.payload)) for r in back} == {
+        (1, "response", None, b"same"), (5, "revisit", 1, b""), (5, "response", None, b"own")}
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_bundles(warc.write_bundles(pages, str(tmp_path))).count() == 0
