@@ -50,6 +50,7 @@ OFFICES = frozenset("""abuse accounts admin administrator billing careers contac
     sales security service services subscribe support webmaster""".split())
 
 TIE_DIGITS = 7
+MAX_DIGITS = 19
 TIE_LETTERS = 5
 MESSAGE_ROUNDS = 8
 MIN_PROBABILITY = 0.5
@@ -117,7 +118,7 @@ def _numbers_again(text: str, numbers: set[str]) -> Iterator[tuple[int, int]]:
             for number in by_end.get(digits[k:k + TIE_DIGITS], ()):
                 if AFTER_NUMBER.match(text, last):
                     break
-                more = len(os.path.commonprefix([digits[:k][::-1], number[:-TIE_DIGITS][::-1]]))
+                more = len(os.path.commonprefix([digits[max(0, k - MAX_DIGITS):k][::-1], number[:-TIE_DIGITS][::-1]]))
                 starts = (places[j] for j in range(k - more, k + 1))
                 start = next((s - signs for s in starts for signs in (2, 1, 0)
                               if s >= signs and not text[s - signs:s].strip("+(") and (s == signs or text[s - signs - 1] not in BEFORE_NUMBER)), None)
