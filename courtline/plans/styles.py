@@ -122,15 +122,15 @@ def _learn(build: Build, feats: DataFrame, ks: list[int], seed: int, starts: int
     sil = {int(r["labeling"]): r["silhouette"] for r in C.silhouettes(points, len(ks)).collect()}
     rows = [(k, sil.get(i), fits[k].cost) for i, k in enumerate(ks)]
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -np.inf, -r[0]))[0]
-    build.write_whole("scores", spark.createDataFrame([(*row, row[0] == best) for row in rows], SCORES))
+    build.write_whole("scores", spark.createDataFrame([(*row, row[0] == best) for row in rows], SCORES).coalesce(1))
     build.write_whole("assignments", assigned[best])
     assignments = build.read("assignments", StructType.fromDDL(ASSIGNMENTS))
     build.write_whole("centres", C.cluster_means(assignments))
     build.write_whole("profile", cluster_z_profile(feats.join(assignments.drop("z"), ["season", "team"])))
     stats = C.FeatureStats.fit(feats, columns)
     build.write_whole("scale", spark.createDataFrame(
-        [(i, c, stats.mean[c], None if stats.constant[c] else stats.std[c]) for i, c in enumerate(columns)], SCALE))
-    build.write_whole("loadings", spark.createDataFrame([(i, row) for i, row in enumerate(loadings.tolist())], LOADINGS))
+        [(i, c, stats.mean[c], None if stats.constant[c] else stats.std[c]) for i, c in enumerate(columns)], SCALE).coalesce(1))
+    build.write_whole("loadings", spark.createDataFrame([(i, row) for i, row in enumerate(loadings.tolist())], LOADINGS).coalesce(1))
 
 
 def fit_styles(
