@@ -14,7 +14,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from courtline.plans import cleaning, feeds, insights, published, refresh, reports, season, star, styles
+from courtline.plans import audits, cleaning, feeds, insights, published, refresh, reports, season, star, styles
 
 JOBS = {
     "clean_team_games": cleaning.clean_team_games_job,
@@ -46,6 +46,8 @@ JOBS = {
     "player_team_stints": reports.player_team_stints,
     "season_win_streaks": reports.season_win_streaks,
     "refresh_published_tables": published.refresh_published_tables,
+    "reconcile_box_scores": audits.reconcile_box_scores,
+    "correction_log": audits.correction_log,
     "refresh_if_stale": refresh.files_to_read,
     "resolve_team_codes": feeds.resolve_team_codes,
     "unknown_teams": feeds.unknown_teams,
