@@ -35,6 +35,11 @@ class _Powers:
         return cls.up, cls.down
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the hash base, and of its inverse."""
+    return _Powers.of(size)
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One hash for each word between ASCII white space; capitals A-Z count as small letters."""
     codes = np.frombuffer(b" " + text.encode().lower() + b" ", np.uint8)
