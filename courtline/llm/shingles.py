@@ -21,7 +21,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class _Powers:
+class Powers:
     """Powers of the hash base and of its inverse modulo 2**64, extended as texts get longer."""
 
     up = down = np.ones(1, np.uint64)
@@ -37,7 +37,7 @@ class _Powers:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers of the hash base, and of its inverse."""
-    return _Powers.of(size)
+    return Powers.of(size)
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -46,7 +46,7 @@ def word_hashes(text: str) -> np.ndarray:
     blank = _BLANK[codes]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    up, down = _Powers.of(len(codes))
+    up, down = Powers.of(len(codes))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[codes] * up[:len(codes)], dtype=np.uint64)])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
