@@ -201,3 +201,23 @@ def test_failed_build_leaves_the_last_table(spark, sf001, tmp_path):
         clean_team_games_job(spark, empty, out)
     assert published_table(spark, out, "clean_team_games").count() == rows > 0
     assert published_table(spark, out, "manifest").count() > 0
+
+
+def test_stream_features_count_a_repeated_batch_once(spark, sf001, tmp_path):
+    from courtline.streaming.ingest import stream_season_features
+
+    t = FeedTables(spark, sf001)
+    lookup = TeamLookup.from_table(t.team_lookup)
+    landing = str(tmp_path / "landing")
+    for target, part in _land(spark, t.team_games, landing, 2):
+        os.replace(part, target)
+        time.sleep(0.05)
+    out, ck = str(tmp_path / "features"), str(tmp_path / "ck")
+    whole = _rows(stream_season_features(spark, landing, lookup, out, ck))
+    # Without its commit the last batch counts as interrupted and runs again.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    assert _rows(stream_season_features(spark, landing, lookup, out, ck)) == whole
+    totals = spark.read.parquet(f"{ck}/season-totals/batch_id=1")
+    batch = clean_team_rows(t.team_games, lookup).where("season IS NOT NULL AND game_id IS NOT NULL")
+    assert totals.agg(F.sum("Games")).first()[0] == batch.count()
