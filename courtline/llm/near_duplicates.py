@@ -1,22 +1,23 @@
-"""Groups of near-duplicate texts by MinHash with tensored bands.
+"""Groups of near-duplicate texts by MinHash.
 
-Twelve small collections of two minhashes each are computed per text. Every pair
-of collections forms one table key, so 24 minhashes serve 66 tables of four,
-which would take 264 when drawn independently. Texts of at least 75% similarity
-share some table with 99.9% probability, and about twenty on average.
+Three minhashes form the key of a text in each of fourteen tables. Texts of at
+least 75% similarity share some table with 99.95% probability, and about six on
+average.
 
 Texts with equal sets of shingles are one class and enter the tables once. In a
-table, each text is compared with the bucket's smallest key and with its nearest
-neighbours in the order of two further collections, so a bucket of any size gives
-a number of pairs in proportion to its size, and others in each of the tables.
-Every pair is then checked on the full sets. Where a bucket still holds several
-groups, a second pass compares each text with the nearby texts of other groups.
+table, each text is first compared with the bucket's smallest key and with its
+nearest neighbours in the order of two further tables, which joins most groups by
+few pairs. Then every text is compared with all texts of other groups in its
+buckets, so that no pair that shares a table is left out.
+
+Most pairs are ruled out by sketches: a sketch has one bit for each part of the
+hash range, which tells whether the set has an odd number of shingles there. Two
+sets differ in at least as many shingles as their sketches do in bits, so no near
+text is lost. The pairs left are checked on the full sets.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,70 +27,97 @@ from courtline.llm.rows import map_rows, read
 from courtline.llm.shingles import mixed, shingle_set
 from courtline.session import stored
 
-COLLECTIONS = 12
-HASHES_PER_COLLECTION = 2
+TABLES = 14
+HASHES_PER_TABLE = 3
 NEIGHBOURS = 2
-NEIGHBOURS_ACROSS_GROUPS = 8
 MIN_PERCENT = 75
+SKETCH_BITS = 512
+# Texts outside a bucket's largest group are compared in parts of about this many, each by its own task.
+TEXTS_PER_PART = 4096
+
+BANDS = [f"band{k}" for k in range(TABLES)]
+SKETCH = [f"sketch{k}" for k in range(SKETCH_BITS // 64)]
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, TABLES * HASHES_PER_TABLE, dtype=np.uint64) | np.uint64(1)
+_JOINS = _FACTORS[:HASHES_PER_TABLE]
 
-BANDS = [f"band{k}" for k in range(COLLECTIONS)]
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, (COLLECTIONS * HASHES_PER_COLLECTION, 1), dtype=np.uint64) | np.uint64(1)
-_JOINS = _FACTORS[:HASHES_PER_COLLECTION, 0]
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash range, whether an odd number of shingles is in it, as bits of 64-bit numbers."""
+    parts = (shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
+    return np.packbits((np.bincount(parts, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.uint64)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Two digests of the whole set, then one value for each collection of minhashes."""
-    lowest = np.array([(shingles * factor).min() for factor in _FACTORS[:, 0]], np.uint64)
-    bands = mixed((mixed(lowest).reshape(COLLECTIONS, HASHES_PER_COLLECTION) * _JOINS).sum(axis=1, dtype=np.uint64))
-    return np.concatenate([[shingles.sum(dtype=np.uint64), mixed(shingles).sum(dtype=np.uint64)], bands]).astype(np.int64)
+    """Two digests of the whole set, one value for each table, then the sketch."""
+    lowest = np.array([(shingles * factor).min() for factor in _FACTORS], np.uint64)
+    bands = mixed((mixed(lowest).reshape(TABLES, HASHES_PER_TABLE) * _JOINS).sum(axis=1, dtype=np.uint64))
+    digests = [shingles.sum(dtype=np.uint64), mixed(shingles).sum(dtype=np.uint64)]
+    return np.concatenate([digests, bands, sketch(shingles)]).astype(np.int64)
 
 
 def signatures(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``doc_id, n_shingles``, the set's digests and its bands for every row; null digests for texts without words."""
+    """``doc_id, n_shingles``, the set's digests, bands and sketch for every row; null digests for texts without words."""
+    names = ["digest1", "digest2", *BANDS, *SKETCH]
+
     def call(doc, value):
         shingles = shingle_set(value)
-        return [(doc, len(shingles), *(signature(shingles).tolist() if len(shingles) else [None] * (2 + COLLECTIONS)))]
+        return [(doc, len(shingles), *(signature(shingles).tolist() if len(shingles) else [None] * len(names)))]
 
-    columns = ", ".join(f"{name} long" for name in ("digest1", "digest2", *BANDS))
-    return map_rows(docs.select(key, text), lambda: call, f"doc_id long, n_shingles long, {columns}")
+    return map_rows(docs.select(key, text), lambda: call, f"doc_id long, n_shingles long, {', '.join(f'{name} long' for name in names)}")
 
 
-def table_entries(classes: DataFrame, *columns: str) -> DataFrame:
-    """``own``, a struct of the columns, under its key in every table, with its place in the order of the bucket."""
-    tables = []
-    for one, two in combinations(range(COLLECTIONS), 2):
-        others = [k % COLLECTIONS for k in range(two + 1, two + COLLECTIONS) if k % COLLECTIONS != one]
-        tables.append(F.struct(F.xxhash64(F.lit(one), F.lit(two), BANDS[one], BANDS[two]).alias("table"),
-                               F.hash(BANDS[others[0]]).alias("order1"), F.hash(BANDS[others[1]]).alias("order2")))
-    return classes.select(F.struct(*columns).alias("own"), F.explode(F.array(*tables)).alias("t")).select("own", "t.*")
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``table, order1, order2, own`` for every text under each key that another text has as well.
+
+    ``table`` is the key and ``own`` the text's number, size and sketch; the orders place near texts side by side.
+    """
+    tables = [F.struct(F.xxhash64(F.lit(k), band).alias("table"), F.hash(BANDS[(k + 1) % TABLES]).alias("order1"),
+                       F.hash(BANDS[(k + 2) % TABLES]).alias("order2")) for k, band in enumerate(BANDS)]
+    entries = classes.select("doc_id", F.explode(F.array(*tables)).alias("t")).select("doc_id", "t.*")
+    bucket = Window.partitionBy("table")
+    met = entries.withColumns({"least": F.min("doc_id").over(bucket), "most": F.max("doc_id").over(bucket)}).where("least <> most")
+    met = stored(met.drop("least", "most"), "shared-buckets")
+    return met.join(classes.select("doc_id", F.struct("doc_id", "n_shingles", *SKETCH).alias("own")), "doc_id").drop("doc_id")
 
 
-def _in_order():
-    return Window.partitionBy("table").orderBy("order1", "order2", "own")
+def _may_be_near() -> str:
+    """Whether the sizes and sketches of ``own`` and ``other`` allow a link."""
+    differing = " + ".join(f"bit_count(own.{part} ^ other.{part})" for part in SKETCH)
+    return (f"100 * least(own.n_shingles, other.n_shingles) >= {MIN_PERCENT} * greatest(own.n_shingles, other.n_shingles)"
+            f" AND {100 + MIN_PERCENT} * ({differing}) <= {100 - MIN_PERCENT} * (own.n_shingles + other.n_shingles)")
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of the texts ``own`` and ``other`` whose sizes allow a link."""
-    near = "100 * least(own.n_shingles, other.n_shingles) >= {0} * greatest(own.n_shingles, other.n_shingles)".format(MIN_PERCENT)
-    return met.where(near).select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b")).distinct()
+    """Distinct pairs ``a < b`` of the texts ``own`` and ``other``."""
+    return met.select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b")).distinct()
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a table."""
-    partners = [F.min("own").over(Window.partitionBy("table")), *(F.lag("own", k).over(_in_order()) for k in range(1, NEIGHBOURS + 1))]
-    met = table_entries(classes, "doc_id", "n_shingles").select("own", *(p.alias(f"p{k}") for k, p in enumerate(partners)))
-    return _distinct_pairs(met.select("own", F.explode(F.array(*(f"p{k}" for k in range(len(partners))))).alias("other"))
-                           .where("other.doc_id <> own.doc_id"))
+def candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs of each text with the smallest key and the nearest neighbours in its buckets."""
+    in_order = Window.partitionBy("table").orderBy("order1", "order2", "own.doc_id")
+    partners = [F.min("own").over(Window.partitionBy("table")), *(F.lag("own", k).over(in_order) for k in range(1, NEIGHBOURS + 1))]
+    met = buckets.select("own", *(p.alias(f"p{k}") for k, p in enumerate(partners)))
+    met = met.select("own", F.explode(F.array(*(f"p{k}" for k in range(len(partners))))).alias("other"))
+    return _distinct_pairs(met.where("other.doc_id <> own.doc_id").where(_may_be_near()))
 
 
-def candidates_across(classes: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs of classes of different groups that are near each other in a table."""
-    member = classes.join(grouped, classes["doc_id"] == grouped["node"], "left").withColumn("group", F.coalesce("component", "doc_id"))
-    entries = table_entries(member, "doc_id", "n_shingles", "group")
-    mixed = entries.groupBy("table").agg(F.min("own.group").alias("least"), F.max("own.group").alias("most")).where("least <> most")
-    before = F.collect_list("own").over(_in_order().rowsBetween(-NEIGHBOURS_ACROSS_GROUPS, -1))
-    met = entries.join(mixed, "table", "left_semi").select("own", before.alias("before"))
-    return _distinct_pairs(met.select("own", F.explode("before").alias("other")).where("own.group <> other.group"))
+def candidates_across(buckets: DataFrame, grouped: DataFrame) -> DataFrame:
+    """All pairs of texts of different groups that share a bucket.
+
+    One text of each such pair is outside the bucket's largest group. These texts are
+    dealt over parts, and every text of the bucket meets each part.
+    """
+    entries = (buckets.join(grouped, F.col("own.doc_id") == F.col("node"), "left")
+               .select("table", "own", F.coalesce("component", "own.doc_id").alias("group")))
+    sizes = entries.groupBy("table", "group").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("table").agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+               .select("table", F.col("largest.group").alias("main"), F.ceil((F.col("n") - F.col("largest.n")) / TEXTS_PER_PART).alias("parts")))
+    entries = stored(entries.join(largest, "table"), "buckets-of-several-groups")
+    every = entries.select("table", "own", "group", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    outside = entries.where("group <> main").select(
+        "table", F.col("own").alias("other"), F.col("group").alias("other_group"), F.pmod(F.xxhash64("own.doc_id"), "parts").alias("part"))
+    met = every.join(outside, ["table", "part"]).where("group <> other_group AND (group = main OR own.doc_id < other.doc_id)")
+    return _distinct_pairs(met.where(_may_be_near()))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -115,10 +143,11 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     marks = stored(signatures(docs, text, key), "signatures")
     digests = ["digest1", "digest2", "n_shingles"]
     classes = stored(marks.where("digest1 IS NOT NULL AND doc_id IS NOT NULL").groupBy(*digests).agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.min(b).alias(b) for b in BANDS)), "text-classes")
-    pairs = stored(candidates(classes), "candidate-pairs")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.min(b).alias(b) for b in (*BANDS, *SKETCH))), "text-classes")
+    buckets = stored(shared_buckets(classes), "texts-in-shared-buckets")
+    pairs = stored(candidates(buckets), "candidate-pairs")
     grouped = components(confirmed(pairs, docs, text, key))
-    across = stored(candidates_across(classes, grouped), "pairs-across-groups")
+    across = stored(candidates_across(buckets, grouped).join(pairs, ["a", "b"], "left_anti"), "pairs-across-groups")
     known = grouped.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
     grouped = components(known.unionAll(confirmed(across, docs, text, key)))
     heads = (classes.join(grouped, classes["doc_id"] == grouped["node"], "left").where("copies > 1 OR node IS NOT NULL")

@@ -71,3 +71,13 @@ def test_one_of_each_group_keeps_columns_of_any_name(spark):
     left = near_duplicates.one_of_each_group(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[1], rows[2], rows[3]], key=str)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = random.Random(5)
+    for size in (1, 30, 3000):
+        a = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        b = a[:size // 2] + [f"v{rng.randrange(10**6)}" for _ in range(rng.randrange(1, 9))] + a[size // 2:]
+        one, two = (near_duplicates.shingle_set(" ".join(t)) for t in (a, b))
+        bits = sum(int(x).bit_count() for x in near_duplicates.sketch(one) ^ near_duplicates.sketch(two))
+        assert 0 < bits <= len(set(one.tolist()) ^ set(two.tolist()))
