@@ -81,3 +81,14 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
         one, two = (near_duplicates.shingle_set(" ".join(t)) for t in (a, b))
         bits = sum(int(x).bit_count() for x in near_duplicates.sketch(one) ^ near_duplicates.sketch(two))
         assert 0 < bits <= len(set(one.tolist()) ^ set(two.tolist()))
+
+
+def test_all_pairs_of_different_groups_in_a_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TEXTS_PER_PART", 7)
+    alike = [f"0L AS {part}" for part in near_duplicates.SKETCH]
+    buckets = spark.range(60).selectExpr("id DIV 40 AS table", "hash(id) AS order1", "0 AS order2", "id AS doc_id", "100L AS n_shingles", *alike)
+    buckets = buckets.selectExpr("table", "order1", "order2", f"struct(doc_id, n_shingles, {', '.join(near_duplicates.SKETCH)}) AS own")
+    grouped = spark.range(25).selectExpr("id AS node", "0L AS component")
+    pairs = [tuple(r) for r in near_duplicates.candidates_across(buckets, grouped).collect()]
+    expected = {(a, b) for a in range(60) for b in range(a + 1, 60) if a // 40 == b // 40 and b >= 25}
+    assert len(pairs) == len(expected) and set(pairs) == expected
