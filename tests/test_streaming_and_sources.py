@@ -3,6 +3,7 @@
 import glob
 import os
 import time
+from xml.etree import ElementPath
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,3 +222,15 @@ def test_stream_features_count_a_repeated_batch_once(spark, sf001, tmp_path):
     totals = spark.read.parquet(f"{ck}/season-totals/batch_id=1")
     batch = clean_team_rows(t.team_games, lookup).where("season IS NOT NULL AND game_id IS NOT NULL")
     assert totals.agg(F.sum("Games")).first()[0] == batch.count()
+
+
+def test_cells_are_found_without_a_path_search_for_each(monkeypatch):
+    searches, find = [], ElementPath.find
+    monkeypatch.setattr(ElementPath, "find", lambda *args: searches.append(args) or find(*args))
+
+    def searches_for(n):
+        searches.clear()
+        assert len(list(sheet_rows(tiny_workbook(["gameId", "teamName"], [[i, "Comets"] for i in range(n)])))) == n + 1
+        return len(searches)
+
+    assert searches_for(50) == searches_for(2)
