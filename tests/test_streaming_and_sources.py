@@ -7,6 +7,7 @@ from xml.etree import ElementPath
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from courtline.operators.teams import TeamLookup
 from courtline.plans.cleaning import clean_team_rows
@@ -72,6 +73,17 @@ def test_stream_player_dedup_keeps_first_arrival(spark, sf001, tmp_path):
     assert got.groupBy("person_id", "game_id").count().where("count > 1").count() == 0
 
 
+def test_stream_state_holds_each_first_row_once(spark, sf001, tmp_path, monkeypatch):
+    progress, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query: (wait(query), progress.extend(query.recentProgress)))
+    name = "x" * 2000
+    rows = FeedTables(spark, sf001).player_games.limit(300).withColumn("sourceFile", F.lit(name))
+    rows.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    kept = stream_dedup_players(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")).count()
+    written = sum(op.customMetrics["rocksdbTotalBytesWritten"] for p in progress for op in p.stateOperators)
+    assert kept * len(name) < written < 1.5 * kept * len(name)
+
+
 def test_classify_files(spark):
     listing = spark.createDataFrame(
         [("a", 1, "2024-01-01 00:00:00"), ("b", 2, "2024-01-01 00:00:00"), ("c", 3, "2024-01-01 00:00:00"),
